@@ -115,7 +115,8 @@ def both_ends(df: DataFrame, by: str, k: int) -> tuple[DataFrame, DataFrame]:
     top = top_k(df, by, k, ties="rank", descending=True)
     candidates = top_k(df, by, k, ties="rank", descending=False, rank_col="__asc")
     at_or_below = F.col("__asc") + F.count(F.lit(1)).over(Window.partitionBy(by)) - F.lit(1)
-    bottom = candidates.where(at_or_below <= k).drop("__asc")
+    bottom = candidates.withColumn("__at_or_below", at_or_below)
+    bottom = bottom.where(F.col("__at_or_below") <= k).drop("__asc", "__at_or_below")
     return top, bottom
 
 
