@@ -377,3 +377,21 @@ def quarantined_hours(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "invalid_hours")
     paths = hours.quarantine_hours(Catalogue.read(spark, folder), target)
     return spark.read.parquet(paths["quarantine"])
+
+
+def jdbc_table_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the clean tables to an embedded in-process database and read them back.
+
+    The embedded database lives in this JVM only, which suits a local session;
+    on a cluster pass a database every executor can reach to
+    ``galleria.sources.jdbc.copy_tables``.
+    """
+    import uuid
+
+    from galleria.schemas import RANGE_COLUMNS
+    from galleria.sources.jdbc import copy_tables
+
+    url = f"jdbc:derby:memory:galleria_{uuid.uuid4().hex};create=true"
+    clean = Catalogue.read(spark, folder).clean
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return copy_tables(spark, clean.tables, RANGE_COLUMNS, url, props)

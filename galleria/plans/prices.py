@@ -19,7 +19,7 @@ from galleria.operators.ranking import top_k, value_bounds
 from galleria.plans.cleanup import dedupe_works, over_clean
 from galleria.sources.files import write_table
 
-HALF = F.lit(Decimal("0.5"))
+HALF = Decimal("0.5")
 
 
 def above_regular_count(cat: Catalogue) -> DataFrame:
@@ -31,7 +31,7 @@ def above_regular_count(cat: Catalogue) -> DataFrame:
 
 def below_half_price(cat: Catalogue) -> DataFrame:
     """Raw price rows asking under half the regular price, compared in decimal."""
-    return cat.product_size.where(F.col("sale_price") < F.col("regular_price") * HALF)
+    return cat.product_size.where(F.col("sale_price") < F.col("regular_price") * F.lit(HALF))
 
 
 def _top_priced(ps: DataFrame) -> DataFrame:
