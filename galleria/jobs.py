@@ -53,7 +53,7 @@ def clean_hours(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row the cleanup removes."""
     cat = Catalogue.read(spark, folder)
-    return cleanup.duplicate_report(cat.tables)
+    return cleanup.duplicate_report(cat)
 
 
 def catalogue_preview(spark: SparkSession, folder: str) -> DataFrame:

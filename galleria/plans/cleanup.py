@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galleria.catalogue import Catalogue
 from galleria.operators.cleaning import copy_counts, drop_copy_at, keep_first
 from galleria.operators.multiplicity import explode_range
 from galleria.schemas import REPORT_KEY_COLUMNS, TABLE_NAMES
@@ -64,15 +65,19 @@ def clean_hours(museum_hours: DataFrame) -> DataFrame:
     return drop_copy_at(museum_hours, HOURS_KEYS, 2, HOURS_ORDER)
 
 
+# How each cleaned table is derived from its raw table; others stay as they are.
+CLEANERS = {
+    "works": dedupe_works,
+    "product_size": dedupe_product_size,
+    "subject": dedupe_subject,
+    "image_link": dedupe_image_link,
+    "museum_hours": clean_hours,
+}
+
+
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The clean snapshot of a raw catalogue, as lazy DataFrames."""
-    out = dict(tables)
-    out["works"] = dedupe_works(tables["works"])
-    out["product_size"] = dedupe_product_size(tables["product_size"])
-    out["subject"] = dedupe_subject(tables["subject"])
-    out["image_link"] = dedupe_image_link(tables["image_link"])
-    out["museum_hours"] = clean_hours(tables["museum_hours"])
-    return out
+    return {name: CLEANERS[name](df) if name in CLEANERS else df for name, df in tables.items()}
 
 
 def image_link_count(image_link: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def _report_rows(rows: DataFrame, table: str, keys: tuple[str, ...]) -> DataFram
     return rows.select(*cols)
 
 
-def duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def duplicate_report(tables: Mapping[str, DataFrame] | Catalogue) -> DataFrame:
     """Every raw row the cleanup removes, as (table, key, copy position).
 
     Only the number of copies per key matters: a key with ``c`` rows loses

@@ -115,8 +115,8 @@ def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "
     raw_folder, clean_folder, results = f"{root}/raw", f"{root}/clean", f"{root}/results"
     load_catalogue(spark, source, raw_folder, fmt)
     clean_catalogue(spark, raw_folder, clean_folder)
-    clean = Catalogue(cleanup.read_clean_catalogue(spark, clean_folder), is_clean=True)
-    cat = Catalogue(read_catalogue(spark, raw_folder), clean=clean)
+    clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_folder), is_clean=True)
+    cat = Catalogue.read(spark, raw_folder, clean=clean)
     for name, analysis in REPORT_ANALYSES.items():
         write_table(analysis(cat), results, name)
     return _written_counts(spark, results, REPORT_ANALYSES, "analysis", "rows")
