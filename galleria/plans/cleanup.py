@@ -18,7 +18,7 @@ from galleria.catalogue import Catalogue
 from galleria.operators.cleaning import copy_counts, drop_copy_at, keep_first
 from galleria.operators.multiplicity import explode_range
 from galleria.schemas import REPORT_KEY_COLUMNS, TABLE_NAMES
-from galleria.sources.files import read_catalogue, stored_rows, table_path, write_table
+from galleria.sources.files import read_catalogue, stored_rows, table_path, write_tables
 
 # Copy order of each cleaned table: the columns compared, in turn, to pick the survivor.
 WORKS_ORDER = ("name", "artist_id", "style", "museum_id")
@@ -75,6 +75,11 @@ CLEANERS = {
 }
 
 
+def work_ids(cat: Catalogue) -> DataFrame:
+    """Distinct non-null work ids: the same set in the raw and the clean works."""
+    return cat.works.select("work_id").where(F.col("work_id").isNotNull()).distinct()
+
+
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The clean snapshot of a raw catalogue, as lazy DataFrames."""
     return {name: CLEANERS[name](df) if name in CLEANERS else df for name, df in tables.items()}
@@ -85,33 +90,27 @@ def image_link_count(image_link: DataFrame) -> DataFrame:
     return image_link.select("work_id").distinct().agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _report_rows(rows: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
-    cols = [F.lit(table).alias("table_name")]
-    for name, kind in REPORT_KEY_COLUMNS:
-        cols.append((F.col(name) if name in keys else F.lit(None)).cast(kind).alias(name))
-    cols.append(F.col("copy_no").cast("long").alias("copy_no"))
-    return rows.select(*cols)
-
-
 def duplicate_report(tables: Mapping[str, DataFrame] | Catalogue) -> DataFrame:
     """Every raw row the cleanup removes, as (table, key, copy position).
 
     Only the number of copies per key matters: a key with ``c`` rows loses
     copies 2..c (copy 2 only, for opening hours).  Counting is a partial
-    aggregate and the copy numbers of heavy keys are expanded piecewise, so a
-    key holding most of a table does not pin one task.
+    aggregate per table; the copy numbers of all tables are then expanded in
+    one pass, piecewise for heavy keys, so a key holding most of a table does
+    not pin one task.
     """
-    parts = []
-    for table, keys in DEDUPE_KEYS.items():
+    groups = [(table, keys) for table, keys in DEDUPE_KEYS.items()] + [("museum_hours", HOURS_KEYS)]
+    counted = None
+    for table, keys in groups:
         counts = copy_counts(tables[table], keys, "copies")
-        rows = explode_range(counts, F.lit(2), F.col("copies"), "copy_no")
-        parts.append(_report_rows(rows, table, keys))
-    hours = copy_counts(tables["museum_hours"], HOURS_KEYS, "copies").withColumn("copy_no", F.lit(2))
-    parts.append(_report_rows(hours, "museum_hours", HOURS_KEYS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        cols = [F.lit(table).alias("table_name")]
+        for name, kind in REPORT_KEY_COLUMNS:
+            cols.append((F.col(name) if name in keys else F.lit(None)).cast(kind).alias(name))
+        last = F.lit(2) if table == "museum_hours" else F.col("copies")
+        part = counts.select(*cols, last.cast("long").alias("last_copy"))
+        counted = part if counted is None else counted.unionByName(part)
+    expanded = explode_range(counted, F.lit(2), F.col("last_copy"), "copy_no")
+    return expanded.select("table_name", *[name for name, _ in REPORT_KEY_COLUMNS], "copy_no")
 
 
 MANIFEST = "_manifest"
@@ -128,12 +127,9 @@ def write_clean_catalogue(spark: SparkSession, raw: Mapping[str, DataFrame], tar
     """
     snapshot = uuid.uuid4().hex
     folder = f"{target.rstrip('/')}/snapshot={snapshot}"
-    clean = clean_tables(raw)
-    counts = []
-    for name in TABLE_NAMES:
-        write_table(clean[name], folder, name)
-        raw_rows = raw[name].count()
-        counts.append((snapshot, name, raw_rows, stored_rows(spark, folder, name)))
+    clean = clean_tables({name: raw[name] for name in TABLE_NAMES})
+    write_tables(clean, folder)
+    counts = [(snapshot, name, raw[name].count(), stored_rows(spark, folder, name)) for name in TABLE_NAMES]
     manifest = spark.createDataFrame(
         counts, "snapshot string, table_name string, raw_rows bigint, clean_rows bigint"
     ).withColumn("published_at", F.current_timestamp())

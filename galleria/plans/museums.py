@@ -14,7 +14,7 @@ from galleria.functions.text import contains_digit, is_numeric
 from galleria.operators.grouping import count_by
 from galleria.operators.membership import unmatched
 from galleria.operators.ranking import at_rank, attach_ranks, top_k
-from galleria.plans.cleanup import over_clean
+from galleria.plans.cleanup import over_clean, work_ids
 
 
 def undisplayed_works(cat: Catalogue) -> DataFrame:
@@ -130,39 +130,52 @@ def top_country_museums(cat: Catalogue) -> DataFrame:
     return top.select("country", "cities", "no_of_museums")
 
 
-def _reference_count(relation: str, refs: DataFrame, column: str, targets: DataFrame, key: str) -> DataFrame:
-    """One row: non-null references of ``column`` and how many find no ``key``.
-
-    References are counted per value first, so a heavily referenced id crosses
-    the shuffle once per task, and the referred ids are made distinct.
-    """
-    per_value = count_by(refs.where(F.col(column).isNotNull()), [column], "__refs")
-    ids = targets.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    hit = ids.withColumn("__hit", F.lit(True))
-    joined = per_value.join(hit, column, "left")
-    return joined.agg(
-        F.lit(relation).alias("relation"),
-        F.coalesce(F.sum("__refs"), F.lit(0)).cast("long").alias("checked"),
-        F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__refs"))), F.lit(0)).cast("long").alias("orphans"),
-    )
+# Each relation: referring table, its column, and the table and key referred to.
+RELATIONS = (
+    ("works.artist_id", "works", "artist_id", "artist", "artist_id"),
+    ("works.museum_id", "works", "museum_id", "museum", "museum_id"),
+    ("museum_hours.museum_id", "museum_hours", "museum_id", "museum", "museum_id"),
+    ("product_size.work_id", "product_size", "work_id", "works", "work_id"),
+    ("product_size.size_id", "product_size", "size_id", "canvas_size", "size_id"),
+    ("subject.work_id", "subject", "work_id", "works", "work_id"),
+    ("image_link.work_id", "image_link", "work_id", "works", "work_id"),
+)
 
 
 def orphan_references(cat: Catalogue) -> DataFrame:
-    """Per relation of the clean catalogue: references checked and orphans found."""
+    """Per relation of the clean catalogue: references checked and orphans found.
+
+    All references are stacked into one (relation, target, value) table and
+    counted per value in a single partial aggregate, so a heavily referenced
+    id crosses the shuffle once per task; all referred keys are stacked into
+    one distinct (target, value) table; one join tells which values resolve.
+    """
     c = cat.clean
-    parts = [
-        _reference_count("works.artist_id", c.works, "artist_id", c.artist, "artist_id"),
-        _reference_count("works.museum_id", c.works, "museum_id", c.museum, "museum_id"),
-        _reference_count("museum_hours.museum_id", c.museum_hours, "museum_id", c.museum, "museum_id"),
-        _reference_count("product_size.work_id", c.product_size, "work_id", c.works, "work_id"),
-        _reference_count("product_size.size_id", c.product_size, "size_id", c.canvas_size, "size_id"),
-        _reference_count("subject.work_id", c.subject, "work_id", c.works, "work_id"),
-        _reference_count("image_link.work_id", c.image_link, "work_id", c.works, "work_id"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    refs = None
+    for relation, table, column, target, _ in RELATIONS:
+        part = c[table].select(
+            F.lit(relation).alias("relation"), F.lit(target).alias("target"), F.col(column).cast("long").alias("value")
+        )
+        refs = part if refs is None else refs.unionByName(part)
+    per_value = count_by(refs.where(F.col("value").isNotNull()), ["relation", "target", "value"], "refs")
+    keys = None
+    for target, key in sorted({(t, k) for _, _, _, t, k in RELATIONS}):
+        # Cleanup keeps one row per work_id, so raw works has the same key set.
+        source = work_ids(cat) if target == "works" else c[target].select(key)
+        part = source.select(F.lit(target).alias("target"), F.col(key).cast("long").alias("value"))
+        keys = part if keys is None else keys.unionByName(part)
+    known = keys.where(F.col("value").isNotNull()).distinct().withColumn("hit", F.lit(True))
+    joined = per_value.join(known, ["target", "value"], "left")
+    totals = joined.groupBy("relation").agg(
+        F.sum("refs").cast("long").alias("checked"),
+        F.coalesce(F.sum(F.when(F.col("hit").isNull(), F.col("refs"))), F.lit(0)).cast("long").alias("orphans"),
+    )
+    names = c["works"].sparkSession.createDataFrame([(r[0],) for r in RELATIONS], "relation string")
+    return names.join(totals, "relation", "left").select(
+        "relation",
+        F.coalesce("checked", F.lit(0)).cast("long").alias("checked"),
+        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
+    )
 
 
 UNDISPLAYED_WORKS_SQL = "SELECT name AS paintings FROM works WHERE museum_id IS NULL"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, styles, subjects
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import read_catalogue, table_path, write_table
+from galleria.sources.files import read_catalogue, table_path, write_tables
 
 
 def catalogue_preview(cat: Catalogue, n: int = 10) -> DataFrame:
@@ -54,13 +54,14 @@ def load_catalogue(
     Returns table_name and rows (the rows written, equal to the rows read).
     """
     tables = read_catalogue(spark, source, fmt, options)
+    read_rows = {name: df.count() for name, df in tables.items()}
+    write_tables(tables, target)
+    counts = _written_counts(spark, target, TABLE_NAMES, "table_name", "rows")
+    written = dict(counts.collect())
     for name in TABLE_NAMES:
-        read_rows = tables[name].count()
-        write_table(tables[name], target, name)
-        written = spark.read.parquet(table_path(target, name)).count()
-        if written != read_rows:
-            raise RuntimeError(f"{name}: read {read_rows} rows but wrote {written}")
-    return _written_counts(spark, target, TABLE_NAMES, "table_name", "rows")
+        if written[name] != read_rows[name]:
+            raise RuntimeError(f"{name}: read {read_rows[name]} rows but wrote {written[name]}")
+    return counts
 
 
 def clean_catalogue(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
@@ -117,8 +118,7 @@ def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "
     clean_catalogue(spark, raw_folder, clean_folder)
     clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_folder), is_clean=True)
     cat = Catalogue.read(spark, raw_folder, clean=clean)
-    for name, analysis in REPORT_ANALYSES.items():
-        write_table(analysis(cat), results, name)
+    write_tables({name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}, results)
     return _written_counts(spark, results, REPORT_ANALYSES, "analysis", "rows")
 
 

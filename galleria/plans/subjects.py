@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.operators.grouping import count_by
 from galleria.operators.ranking import attach_ranks, top_k
-from galleria.plans.cleanup import over_clean
+from galleria.plans.cleanup import over_clean, work_ids
 
 # Frequent-items sketch: items it tracks, and the share of rows a subject must
 # reach to be reported.  With 10000 tracked items the count error stays below
@@ -20,8 +20,12 @@ FREQUENT_SHARE = 0.0095
 
 
 def tagged_works(cat: Catalogue) -> DataFrame:
-    """Clean subject rows whose work exists in clean works."""
-    return cat.clean.subject.join(cat.clean.works.select("work_id"), "work_id", "left_semi")
+    """Clean subject rows whose work exists in clean works.
+
+    Cleanup keeps exactly one row per work_id, so the existing ids are the
+    distinct raw ids: a hash aggregate on one column, no survivor choice.
+    """
+    return cat.clean.subject.join(work_ids(cat), "work_id", "left_semi")
 
 
 def subject_counts(cat: Catalogue) -> DataFrame:

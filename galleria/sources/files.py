@@ -85,6 +85,19 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     return path
 
 
+def write_tables(frames: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write several tables to ``folder`` as concurrent Spark jobs.
+
+    Independent writes overlap their scheduling and commit work instead of
+    queueing behind each other; each table still commits on its own.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, folder, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
     """Row count of a written table, answered from Parquet footers."""
     return spark.read.parquet(table_path(folder, name)).count()
