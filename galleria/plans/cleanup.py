@@ -18,7 +18,7 @@ from galleria.catalogue import Catalogue
 from galleria.operators.cleaning import copy_counts, drop_copy_at, keep_first
 from galleria.operators.multiplicity import explode_range
 from galleria.schemas import REPORT_KEY_COLUMNS, TABLE_NAMES
-from galleria.sources.files import read_catalogue, stored_rows, table_path, write_tables
+from galleria.sources.files import read_catalogue, row_counts, table_path, write_tables
 
 # Copy order of each cleaned table: the columns compared, in turn, to pick the survivor.
 WORKS_ORDER = ("name", "artist_id", "style", "museum_id")
@@ -127,9 +127,11 @@ def write_clean_catalogue(spark: SparkSession, raw: Mapping[str, DataFrame], tar
     """
     snapshot = uuid.uuid4().hex
     folder = f"{target.rstrip('/')}/snapshot={snapshot}"
-    clean = clean_tables({name: raw[name] for name in TABLE_NAMES})
-    write_tables(clean, folder)
-    counts = [(snapshot, name, raw[name].count(), stored_rows(spark, folder, name)) for name in TABLE_NAMES]
+    raw_tables = {name: raw[name] for name in TABLE_NAMES}
+    write_tables(clean_tables(raw_tables), folder)
+    raw_rows = row_counts(raw_tables)
+    clean_rows = row_counts({name: spark.read.parquet(table_path(folder, name)) for name in TABLE_NAMES})
+    counts = [(snapshot, name, raw_rows[name], clean_rows[name]) for name in TABLE_NAMES]
     manifest = spark.createDataFrame(
         counts, "snapshot string, table_name string, raw_rows bigint, clean_rows bigint"
     ).withColumn("published_at", F.current_timestamp())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, styles, subjects
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import read_catalogue, table_path, write_tables
+from galleria.sources.files import read_catalogue, row_counts, table_path, write_tables
 
 
 def catalogue_preview(cat: Catalogue, n: int = 10) -> DataFrame:
@@ -54,7 +54,7 @@ def load_catalogue(
     Returns table_name and rows (the rows written, equal to the rows read).
     """
     tables = read_catalogue(spark, source, fmt, options)
-    read_rows = {name: df.count() for name, df in tables.items()}
+    read_rows = row_counts(tables)
     write_tables(tables, target)
     counts = _written_counts(spark, target, TABLE_NAMES, "table_name", "rows")
     written = dict(counts.collect())
@@ -118,7 +118,7 @@ def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "
     clean_catalogue(spark, raw_folder, clean_folder)
     clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_folder), is_clean=True)
     cat = Catalogue.read(spark, raw_folder, clean=clean)
-    write_tables({name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}, results)
+    write_tables({name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}, results, parallel=8)
     return _written_counts(spark, results, REPORT_ANALYSES, "analysis", "rows")
 
 

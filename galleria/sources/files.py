@@ -101,3 +101,12 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str, parallel: int = 4
 def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
     """Row count of a written table, answered from Parquet footers."""
     return spark.read.parquet(table_path(folder, name)).count()
+
+
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables, computed by one Spark job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["name"]: r["rows"] for r in union.collect()}
