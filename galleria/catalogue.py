@@ -31,6 +31,8 @@ class Catalogue:
         self._sources = dict(tables)
         self._opened: dict[str, DataFrame] = {}
         self.is_clean = is_clean
+        # True when the clean tables are stored, not derived on the fly.
+        self.has_stored_clean = is_clean or clean is not None
         if clean is not None:
             # A clean snapshot that was already built (and usually written).
             self.__dict__["clean"] = clean

@@ -64,11 +64,12 @@ def _works_for(cat: Catalogue, rows: DataFrame) -> DataFrame:
     """Clean works rows for the work ids of ``rows`` only.
 
     Cleaning is per work_id, so restricting raw works to the wanted ids first
-    gives the same rows and spares de-duplicating the whole table.
+    gives the same rows and spares de-duplicating the whole table; a stored
+    clean snapshot is read directly.
     """
     ids = rows.select("work_id").where(F.col("work_id").isNotNull()).distinct()
-    if cat.is_clean:
-        return cat.works.join(ids, "work_id", "left_semi")
+    if cat.has_stored_clean:
+        return cat.clean.works.join(ids, "work_id", "left_semi")
     return dedupe_works(cat.works.join(ids, "work_id", "left_semi"))
 
 
