@@ -175,9 +175,12 @@ def least_popular_sizes(cat: Catalogue, k: int = 3) -> DataFrame:
 
 
 def works_without_price(cat: Catalogue) -> DataFrame:
-    """Clean works with no clean price row (null price work ids match nothing)."""
-    c = cat.clean
-    return unmatched(c.works, c.product_size, "work_id").select("work_id", "name")
+    """Clean works with no clean price row (null price work ids match nothing).
+
+    Cleanup keeps at least one price row per work id, so the priced ids are the
+    distinct raw ids and the price table needs no de-duplication here.
+    """
+    return unmatched(cat.clean.works, cat.product_size, "work_id").select("work_id", "name")
 
 
 ABOVE_REGULAR_COUNT_SQL = """
