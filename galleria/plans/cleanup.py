@@ -8,7 +8,6 @@ and canvas sizes pass through unchanged.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from galleria.catalogue import Catalogue
 from galleria.operators.cleaning import copy_counts, drop_copy_at, keep_first
 from galleria.operators.multiplicity import explode_range
 from galleria.schemas import REPORT_KEY_COLUMNS, TABLE_NAMES
-from galleria.sources.files import read_catalogue, row_counts, table_path, write_tables
+from galleria.sources.files import latest_run, publish, read_catalogue, row_counts, run_counts
 
 # Copy order of each cleaned table: the columns compared, in turn, to pick the survivor.
 WORKS_ORDER = ("name", "artist_id", "style", "museum_id")
@@ -26,7 +25,7 @@ PRODUCT_SIZE_ORDER = ("sale_price", "regular_price")
 IMAGE_LINK_ORDER = ("url", "thumbnail_small_url", "thumbnail_large_url")
 HOURS_ORDER = ("open", "close")
 
-# Groups of copies per cleaned table, and the copy positions the cleanup removes.
+# Keys whose rows are copies of one another, per de-duplicated table.
 DEDUPE_KEYS = {
     "works": ("work_id",),
     "product_size": ("work_id", "size_id"),
@@ -113,43 +112,28 @@ def duplicate_report(tables: Mapping[str, DataFrame] | Catalogue) -> DataFrame:
     return expanded.select("table_name", *[name for name, _ in REPORT_KEY_COLUMNS], "copy_no")
 
 
-MANIFEST = "_manifest"
-
-
 def write_clean_catalogue(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Write the clean snapshot of ``raw`` below ``target`` and publish it.
 
-    Each run writes into a new snapshot folder and appends its row counts to
-    ``target/_manifest.parquet`` only after all eight tables are written, so a
-    reader of the latest published snapshot never sees a half-written one and
-    a rerun after a stop simply publishes a complete, identical snapshot.
-    Returns the published counts: table_name, raw_rows, clean_rows, removed_rows.
+    The eight clean tables are written into a new run folder and published
+    together only after all of them are written (``publish``), so a reader of
+    the latest snapshot never sees a half-written one, and a rerun after a
+    stop simply publishes a complete, identical snapshot.  Returns
+    table_name, raw_rows, clean_rows and removed_rows.
     """
-    snapshot = uuid.uuid4().hex
-    folder = f"{target.rstrip('/')}/snapshot={snapshot}"
     raw_tables = {name: raw[name] for name in TABLE_NAMES}
-    write_tables(clean_tables(raw_tables), folder)
     raw_rows = row_counts(raw_tables)
-    clean_rows = row_counts({name: spark.read.parquet(table_path(folder, name)) for name in TABLE_NAMES})
-    counts = [(snapshot, name, raw_rows[name], clean_rows[name]) for name in TABLE_NAMES]
-    manifest = spark.createDataFrame(
-        counts, "snapshot string, table_name string, raw_rows bigint, clean_rows bigint"
-    ).withColumn("published_at", F.current_timestamp())
-    manifest.coalesce(1).write.mode("append").parquet(table_path(target, MANIFEST))
-    return (
-        spark.read.parquet(table_path(target, MANIFEST))
-        .where(F.col("snapshot") == snapshot)
-        .select("table_name", "raw_rows", "clean_rows", (F.col("raw_rows") - F.col("clean_rows")).alias("removed_rows"))
+    folder = publish(spark, clean_tables(raw_tables), target, tag="clean")
+    read = spark.createDataFrame([(n, raw_rows[n]) for n in TABLE_NAMES], "table_name string, raw_rows bigint")
+    clean_rows = run_counts(spark, target, folder).withColumnRenamed("rows", "clean_rows")
+    return read.join(clean_rows, "table_name").select(
+        "table_name", "raw_rows", "clean_rows", (F.col("raw_rows") - F.col("clean_rows")).alias("removed_rows")
     )
 
 
 def latest_snapshot(spark: SparkSession, target: str) -> str:
     """Folder of the most recently published clean snapshot below ``target``."""
-    manifest = spark.read.parquet(table_path(target, MANIFEST))
-    latest = manifest.orderBy(F.col("published_at").desc(), F.col("snapshot").desc()).select("snapshot").first()
-    if latest is None:
-        raise FileNotFoundError(f"no clean snapshot published below {target}")
-    return f"{target.rstrip('/')}/snapshot={latest['snapshot']}"
+    return latest_run(spark, target)
 
 
 def read_clean_catalogue(spark: SparkSession, target: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, styles, subjects
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import read_catalogue, row_counts, table_path, write_tables
+from galleria.sources.files import latest_run, publish, read_catalogue, row_counts, run_counts
 
 
 def catalogue_preview(cat: Catalogue, n: int = 10) -> DataFrame:
@@ -29,19 +29,6 @@ def catalogue_preview(cat: Catalogue, n: int = 10) -> DataFrame:
     return out
 
 
-def _written_counts(spark: SparkSession, target: str, names, label: str, value: str) -> DataFrame:
-    parts = [
-        spark.read.parquet(table_path(target, name)).agg(F.count(F.lit(1)).alias(value)).select(
-            F.lit(name).alias(label), value
-        )
-        for name in names
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def load_catalogue(
     spark: SparkSession,
     source: str,
@@ -49,14 +36,15 @@ def load_catalogue(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the eight tables of ``source`` with declared types, write them to ``target``.
+    """Read the eight tables of ``source`` with declared types; publish them below ``target``.
 
+    The typed tables form one published run (``latest_run(spark, target)``).
     Returns table_name and rows (the rows written, equal to the rows read).
     """
     tables = read_catalogue(spark, source, fmt, options)
     read_rows = row_counts(tables)
-    write_tables(tables, target)
-    counts = _written_counts(spark, target, TABLE_NAMES, "table_name", "rows")
+    folder = publish(spark, tables, target, tag="raw")
+    counts = run_counts(spark, target, folder)
     written = dict(counts.collect())
     for name in TABLE_NAMES:
         if written[name] != read_rows[name]:
@@ -105,21 +93,25 @@ REPORT_ANALYSES: dict[str, Callable[[Catalogue], DataFrame]] = {
 
 
 def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
-    """Load, clean and analyse the catalogue in ``source``; write everything to ``target``.
+    """Load, clean and analyse the catalogue in ``source``; publish everything below ``target``.
 
     Layout of ``target``: ``raw/`` holds the typed tables, ``clean/`` the
-    published clean snapshot and ``results/`` one table per analysis.  A rerun
-    overwrites the raw tables and the results and publishes a new, identical
-    snapshot.  Returns analysis and rows for every written result.
+    clean snapshot and ``results/`` one table per analysis, each as published
+    runs.  The clean snapshot is written before the analyses that read it.
+    A rerun publishes new, identical runs, which replace the earlier results
+    for every reader of the latest run.  Returns analysis and rows for every
+    written result.
     """
     root = target.rstrip("/")
-    raw_folder, clean_folder, results = f"{root}/raw", f"{root}/clean", f"{root}/results"
-    load_catalogue(spark, source, raw_folder, fmt)
-    clean_catalogue(spark, raw_folder, clean_folder)
-    clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_folder), is_clean=True)
+    raw_target, clean_target, results_target = f"{root}/raw", f"{root}/clean", f"{root}/results"
+    load_catalogue(spark, source, raw_target, fmt)
+    raw_folder = latest_run(spark, raw_target)
+    clean_catalogue(spark, raw_folder, clean_target)
+    clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_target), is_clean=True)
     cat = Catalogue.read(spark, raw_folder, clean=clean)
-    write_tables({name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}, results, parallel=8)
-    return _written_counts(spark, results, REPORT_ANALYSES, "analysis", "rows")
+    results = {name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}
+    folder = publish(spark, results, results_target, parallel=8, tag="results")
+    return run_counts(spark, results_target, folder).withColumnRenamed("table_name", "analysis")
 
 
 LOAD_CATALOGUE_SQL = " UNION ALL ".join(

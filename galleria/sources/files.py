@@ -8,6 +8,7 @@ with an explicit schema built from the declared one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,14 @@ def read_catalogue(
     return {name: read_table(spark, folder, name, fmt, options) for name in names}
 
 
-def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as the Parquet table ``name`` in ``folder``; returns its path."""
+def write_table(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as the new Parquet table ``name`` in ``folder``; returns its path.
+
+    An existing table at that path is an error: tables are never replaced in
+    place, a rerun publishes a new run instead (see ``publish``).
+    """
     path = table_path(folder, name)
-    df.write.mode(mode).parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -98,6 +103,57 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str, parallel: int = 4
         return {name: future.result() for name, future in futures.items()}
 
 
+MANIFEST = "_manifest"
+
+
+def publish(
+    spark: SparkSession, frames: Mapping[str, DataFrame], target: str, parallel: int = 4, tag: str = ""
+) -> str:
+    """Write ``frames`` as one run below ``target`` and publish the run.
+
+    The tables go to a new folder ``target/run=<id>``; only after all of them
+    are written is the run appended, with its row counts, to
+    ``target/_manifest.parquet``.  Readers use ``latest_run``, so they never
+    see a half-written run, and a rerun replaces the results for readers by
+    publishing a newer run; nothing already written is changed or removed.
+    Returns the run folder.
+    """
+    run = uuid.uuid4().hex
+    folder = f"{target.rstrip('/')}/run={run}"
+    write_tables(frames, folder, parallel)
+    counts = row_counts({name: spark.read.parquet(table_path(folder, name)) for name in frames})
+    entries = spark.createDataFrame(
+        [(run, tag, name, counts[name]) for name in frames],
+        "run string, tag string, table_name string, rows bigint",
+    ).withColumn("published_at", F.current_timestamp())
+    entries.coalesce(1).write.mode("append").parquet(table_path(target, MANIFEST))
+    return folder
+
+
+def manifest(spark: SparkSession, target: str) -> DataFrame:
+    """Every published run below ``target``: run, tag, table_name, rows, published_at."""
+    return spark.read.parquet(table_path(target, MANIFEST))
+
+
+def latest_run(spark: SparkSession, target: str) -> str:
+    """Folder of the most recently published run below ``target``."""
+    latest = (
+        manifest(spark, target)
+        .orderBy(F.col("published_at").desc(), F.col("run").desc())
+        .select("run")
+        .first()
+    )
+    if latest is None:
+        raise FileNotFoundError(f"nothing published below {target}")
+    return f"{target.rstrip('/')}/run={latest['run']}"
+
+
+def run_counts(spark: SparkSession, target: str, folder: str) -> DataFrame:
+    """table_name and rows of the run published in ``folder`` below ``target``."""
+    run = folder.rstrip("/").rsplit("run=", 1)[1]
+    return manifest(spark, target).where(F.col("run") == run).select("table_name", "rows")
+
+
 def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
     """Row count of a written table, answered from Parquet footers."""
     return spark.read.parquet(table_path(folder, name)).count()

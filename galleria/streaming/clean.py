@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galleria.schemas import SCHEMAS
+from galleria.sources.files import latest_run, publish, table_path
+
+COUNTS_TABLE = "subject_counts"
 
 
 def arriving_files(
@@ -75,19 +78,26 @@ def subject_count_stream(
     """Start a stream keeping per-subject counts of distinct (work_id, subject) pairs.
 
     Pairs are de-duplicated in state, then counted per subject; after every
-    batch the complete counts replace the table at ``target``.  A replayed
-    batch rewrites the same counts, so restarts neither lose nor double count.
+    batch the complete counts are published below ``target`` as a new run of
+    the table ``subject_counts`` (read the current one with
+    ``latest_subject_counts``).  A replayed batch publishes the same counts
+    again, so restarts neither lose nor double count.
     """
     pairs = arriving_files(spark, source, "subject", glob, files_per_batch).dropDuplicates(["work_id", "subject"])
     counts = pairs.groupBy("subject").agg(F.count(F.lit(1)).alias("cnt"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def publish_batch(batch: DataFrame, epoch: int) -> None:
+        publish(batch.sparkSession, {COUNTS_TABLE: batch}, target, tag=f"batch {epoch}")
 
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(publish_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
+
+
+def latest_subject_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The counts published after the latest batch of ``subject_count_stream``."""
+    return spark.read.parquet(table_path(latest_run(spark, target), COUNTS_TABLE))

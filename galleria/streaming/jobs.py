@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galleria.streaming.clean import clean_stream, subject_count_stream
+from galleria.streaming.clean import clean_stream, latest_subject_counts, subject_count_stream
 from galleria.workspace import fresh_folder
 
 
@@ -37,4 +37,4 @@ def stream_subject_counts(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{base}/subject_counts"
     query = subject_count_stream(spark, folder, target, f"{base}/checkpoint", glob="subject*.parquet")
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return latest_subject_counts(spark, target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup, report
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import read_table, table_path, write_table
+from galleria.sources.files import latest_run, manifest, read_table, table_path, write_table
 
 
 def test_load_keeps_extra_columns_and_declared_types(spark, scratch):
@@ -40,9 +40,12 @@ def test_csv_export_is_read_with_declared_schema(spark, scratch):
 
 
 def test_load_catalogue_counts_every_row(spark, odd_dir, scratch):
-    counts = dict(report.load_catalogue(spark, odd_dir, os.path.join(scratch, "raw")).collect())
+    target = os.path.join(scratch, "raw")
+    counts = dict(report.load_catalogue(spark, odd_dir, target).collect())
     raw = Catalogue.read(spark, odd_dir)
     assert counts == {name: raw[name].count() for name in TABLE_NAMES}
+    loaded = Catalogue.read(spark, latest_run(spark, target))
+    assert {name: loaded[name].count() for name in TABLE_NAMES} == counts
 
 
 def test_clean_snapshot_is_published_after_all_tables(spark, odd_dir, scratch):
@@ -77,12 +80,23 @@ def test_catalogue_report_writes_every_analysis(spark, small_dir, scratch):
     target = os.path.join(scratch, "report")
     counts = dict(report.catalogue_report(spark, small_dir, target).collect())
     assert set(counts) == set(report.REPORT_ANALYSES)
+    first = latest_run(spark, f"{target}/results")
     for name, n in counts.items():
-        assert spark.read.parquet(table_path(f"{target}/results", name)).count() == n
+        assert spark.read.parquet(table_path(first, name)).count() == n
     assert counts["image_link_count"] == 1
-    # Rerun overwrites results with the same tables.
+    # A rerun publishes identical results as the latest run, leaving the first in place.
     again = dict(report.catalogue_report(spark, small_dir, target).collect())
     assert again == counts
+    second = latest_run(spark, f"{target}/results")
+    assert second != first and os.path.isdir(first)
+    assert manifest(spark, f"{target}/results").select("run").distinct().count() == 2
+
+
+def test_tables_are_never_replaced_in_place(spark, scratch):
+    df = spark.createDataFrame([(1,)], "work_id bigint")
+    write_table(df, scratch, "works")
+    with pytest.raises(Exception):
+        write_table(df, scratch, "works")
 
 
 def test_preview_rows_are_json_objects(spark, odd_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup
-from galleria.streaming.clean import clean_stream, subject_count_stream
+from galleria.streaming.clean import clean_stream, latest_subject_counts, subject_count_stream
 
 
 def _split(df, folder, inbox, table, parts):
@@ -61,7 +61,7 @@ def test_subject_counts_stream_counts_pairs_once(spark, odd_dir, scratch):
     subject_count_stream(spark, inbox, target, checkpoint, glob="subject*.parquet").awaitTermination()
     _arrive(files[1])
     subject_count_stream(spark, inbox, target, checkpoint, glob="subject*.parquet").awaitTermination()
-    got = {r.subject: r.cnt for r in spark.read.parquet(target).collect()}
+    got = {r.subject: r.cnt for r in latest_subject_counts(spark, target).collect()}
     exact = cleanup.dedupe_subject(subject).groupBy("subject").agg(F.count(F.lit(1)).alias("cnt"))
     assert got == {r.subject: r.cnt for r in exact.collect()}
 
