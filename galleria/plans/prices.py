@@ -16,7 +16,8 @@ from galleria.catalogue import Catalogue
 from galleria.operators.grouping import count_by
 from galleria.operators.membership import unmatched
 from galleria.operators.ranking import top_k, value_bounds
-from galleria.plans.cleanup import dedupe_works, over_clean
+from galleria.operators.cleaning import keep_first
+from galleria.plans.cleanup import WORKS_ORDER, over_clean
 from galleria.sources.files import write_table
 
 HALF = Decimal("0.5")
@@ -60,30 +61,30 @@ def priciest_size_rank(cat: Catalogue) -> DataFrame:
     return top.select(F.col("label").alias("canva"), "sale_price")
 
 
-def _works_for(cat: Catalogue, rows: DataFrame) -> DataFrame:
-    """Clean works rows for the work ids of ``rows`` only.
+def _with_clean_work(cat: Catalogue, rows: DataFrame, row_keys: tuple[str, ...]) -> DataFrame:
+    """Each of ``rows`` (unique by ``row_keys``) joined to its clean works row.
 
-    Cleaning is per work_id, so restricting raw works to the wanted ids first
-    gives the same rows and spares de-duplicating the whole table; a stored
-    clean snapshot is read directly.
+    Without a stored clean snapshot the rows are joined to every raw copy of
+    their work and the first copy in works copy order is kept per row; since
+    cleanup chooses per work_id, this is the clean works row.  Only the joined
+    rows are de-duplicated, so the works table is scanned once and never
+    shuffled as a whole.
     """
-    ids = rows.select("work_id").where(F.col("work_id").isNotNull()).distinct()
+    works_cols = ["work_id", "name", "artist_id", "style", "museum_id"]
     if cat.has_stored_clean:
-        return cat.clean.works.join(ids, "work_id", "left_semi")
-    return dedupe_works(cat.works.join(ids, "work_id", "left_semi"))
+        return rows.join(cat.clean.works.select(*works_cols), "work_id")
+    joined = rows.join(cat.works.select(*works_cols), "work_id")
+    return keep_first(joined, row_keys, WORKS_ORDER)
 
 
-def _enrich(cat: Catalogue, rows: DataFrame) -> DataFrame:
+def _enrich(cat: Catalogue, rows: DataFrame, row_keys: tuple[str, ...] = ("work_id", "size_id")) -> DataFrame:
     """Join price rows to their work, the work's museum and artist, and the canvas."""
-    works = _works_for(cat, rows).select(
-        "work_id", F.col("name").alias("painting_name"), "artist_id", "museum_id"
-    )
+    works = _with_clean_work(cat, rows, row_keys).withColumnRenamed("name", "painting_name").drop("style")
     museums = cat.museum.select(
         "museum_id", F.col("name").alias("museum_name"), F.col("city").alias("museum_city"), "country"
     )
     return (
-        rows.join(works, "work_id")
-        .join(museums, "museum_id")
+        works.join(museums, "museum_id")
         .join(cat.artist.select("artist_id", "full_name"), "artist_id")
         .join(cat.canvas_size.select("size_id", F.col("label").alias("canvas_label")), "size_id")
     )
