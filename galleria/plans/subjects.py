@@ -48,12 +48,15 @@ def frequent_subjects(cat: Catalogue, threshold: int = 1000) -> DataFrame:
 def approx_top_subjects(cat: Catalogue, share: float = FREQUENT_SHARE) -> DataFrame:
     """Frequent subjects and estimated row counts from one pass over the tags.
 
-    A mergeable frequent-items sketch is built per task and combined, together
-    with the row count, in a single aggregate; no per-subject shuffle happens.
+    A mergeable frequent-items sketch of the non-null subjects is built per
+    task and combined, together with the row count, in a single aggregate; no
+    per-subject shuffle happens.
     """
     sketch = cat.clean.subject.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(subject, {SKETCH_REPORTED}, {SKETCH_ITEMS})").alias("items"),
+        F.expr(
+            f"approx_top_k(subject, {SKETCH_REPORTED}, {SKETCH_ITEMS}) FILTER (WHERE subject IS NOT NULL)"
+        ).alias("items"),
     )
     items = sketch.select("n", F.explode("items").alias("item"))
     return items.where(F.col("item.count") >= F.col("n") * share).select(

@@ -244,3 +244,86 @@ def test_empty_tables(spark):
     for empty in (museums.top_museums(cat), artists.top_artists(cat), hours.longest_open_day(cat),
                   prices.price_extremes_flagged(cat), styles.style_extremes(cat), museums.fifth_country(cat)):
         assert empty.count() == 0
+
+
+def test_invalid_hours_lists_every_failed_check(spark):
+    cat = catalogue(
+        spark,
+        museum=museums_rows(1),
+        museum_hours=[
+            (1, "Monday", "09:00:AM", "05:00:PM"),
+            (1, "Monday", "09:00:AM", "05:00:PM"),
+            (1, "Munday", "9:00:AM", "05:00:PM"),
+            (2, "Friday", "10:00:AM", None),
+            (1, "tuesday ", "10:00 am", "13:00:PM"),
+        ],
+    )
+    got = rows(hours.invalid_hours(cat), "museum_id", "day", "reason")
+    assert got == [
+        (1, "Monday", "repeated_day"),
+        (1, "Munday", "bad_day"),
+        (1, "Munday", "bad_open"),
+        (1, "tuesday ", "bad_close"),
+        (2, "Friday", "bad_close"),
+        (2, "Friday", "unknown_museum"),
+    ]
+    accepted = rows(hours.valid_hours(cat), "museum_id", "day")
+    assert accepted == [(1, "Monday")]
+
+
+def test_week_schedule_summary(spark):
+    week = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    hours_rows = [(1, d, "10:00:AM", "05:00:PM") for d in week[:6]] + [(1, "SUNDAY ", "08:30:AM", "09:15:PM")]
+    hours_rows += [(2, "Monday", "10:00:AM", "05:00:PM"), (2, "monday", "bad", "06:00:PM"), (2, "Fryday", None, None)]
+    hours_rows += [(3, "Monday", None, None)]
+    cat = catalogue(spark, museum_hours=hours_rows)
+    got = {r.museum_id: r for r in hours.museum_week_schedule(cat).collect()}
+    one, two, three = got[1], got[2], got[3]
+    assert (one.hour_rows, one.open_days, one.all_week) == (7, 7, True)
+    assert (one.earliest_open, one.latest_close, one.longest_span_minutes) == ("08:30:00", "21:15:00", 765)
+    assert (two.hour_rows, two.open_days, two.all_week) == (3, 1, False)
+    assert (two.earliest_open, two.latest_close, two.longest_span_minutes) == ("10:00:00", "18:00:00", 420)
+    assert (three.open_days, three.earliest_open, three.latest_close, three.longest_span_minutes) == (1, None, None, None)
+
+
+def test_opening_spans_name_the_weekday(spark):
+    cat = catalogue(spark, museum_hours=[(1, "monday ", "10:00:AM", "05:00:PM"), (1, "Mon", "10:00:AM", "05:00:PM")])
+    got = rows(hours.opening_spans(cat), "day", "weekday", "span_minutes")
+    assert got == [("Mon", None, 420), ("monday ", "MONDAY", 420)]
+
+
+def test_city_lists_skip_null_cities_and_countries(spark):
+    cat = catalogue(
+        spark,
+        museum=[{"museum_id": 1, "city": None, "country": "P"}, {"museum_id": 2, "city": "a", "country": None},
+                {"museum_id": 3, "city": "b ", "country": "P"}, {"museum_id": 4, "city": "B", "country": "P"},
+                {"museum_id": 5, "city": "b ", "country": "P"}],
+    )
+    assert rows(museums.country_city_lists(cat)) == [("P", "B, b ", 2, 3)]
+
+
+def test_frequent_subject_sketch_ignores_null_subjects(spark):
+    from galleria.plans import subjects
+
+    tags = [(i, "Portraits") for i in range(50)] + [(100 + i, None) for i in range(60)] + [(300, "Rare")]
+    got = rows(subjects.approx_top_subjects(catalogue(spark, subject=tags)))
+    assert got == [("Portraits", 50)]
+
+
+def test_works_without_price_ignores_null_price_ids(spark):
+    cat = catalogue(
+        spark,
+        works=[(1, "a"), (2, "b"), (2, "c")],
+        product_size=[(None, 1, 5, 5), (1, 1, 5, 5)],
+    )
+    assert rows(prices.works_without_price(cat)) == [(2, "b")]
+
+
+def test_least_popular_sizes_count_zero_for_unpriced_sizes(spark):
+    cat = catalogue(
+        spark,
+        canvas_size=[(i, i, i, f"S{i}") for i in range(1, 6)],
+        product_size=[(10, 1, 5, 5), (11, 1, 5, 5), (12, 2, 5, 5), (13, 9, 5, 5)],
+    )
+    got = rows(prices.least_popular_sizes(cat), "size_id", "no_of_paintings")
+    assert got == [(3, 0), (4, 0), (5, 0)]
