@@ -327,3 +327,23 @@ def test_least_popular_sizes_count_zero_for_unpriced_sizes(spark):
     )
     got = rows(prices.least_popular_sizes(cat), "size_id", "no_of_paintings")
     assert got == [(3, 0), (4, 0), (5, 0)]
+
+
+def test_distinct_artist_estimate_groups_and_zeroes(spark):
+    cat = catalogue(
+        spark,
+        museum=[{"museum_id": 1, "country": "P"}, {"museum_id": 2, "country": None}, {"museum_id": 3, "country": "Q"}],
+        works=[{"work_id": 1, "artist_id": 7, "museum_id": 1}, {"work_id": 2, "artist_id": 7, "museum_id": 1},
+               {"work_id": 3, "artist_id": 8, "museum_id": 1}, {"work_id": 4, "artist_id": 9, "museum_id": 2},
+               {"work_id": 5, "artist_id": None, "museum_id": 3}, {"work_id": 6, "artist_id": 9, "museum_id": None}],
+    )
+    got = dict(artists.approx_distinct_artists_per_country(cat).collect())
+    assert got == {"P": 2, None: 1, "Q": 0}
+
+
+def test_preview_of_empty_tables_is_empty(spark):
+    from galleria.plans import report
+
+    cat = catalogue(spark, artist=[(1, "A")])
+    got = [r.table_name for r in report.catalogue_preview(cat).collect()]
+    assert got == ["artist"]
