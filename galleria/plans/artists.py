@@ -51,7 +51,7 @@ def shown_pairs(cat: Catalogue) -> DataFrame:
 def multi_country_by_id(cat: Catalogue) -> DataFrame:
     """Artists by id shown in two or more countries (null country counts as one).
 
-    ``no_of_paintings`` holds the country count, the name the question uses.
+    ``no_of_paintings`` holds the country count, under its historical column name.
     """
     counted = distinct_count_by(shown_pairs(cat), ["artist_id"], "country", "no_of_paintings")
     many = counted.where(F.col("no_of_paintings") >= 2)

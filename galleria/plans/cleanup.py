@@ -1,9 +1,8 @@
 """Removing repeated rows: the clean snapshot, its audit trail and its counts.
 
 Works, prices, subject tags and image links keep one row per key; opening
-hours lose exactly the second copy of a repeated (museum, day), as the
-catalogue's historic cleanup does, so a third copy survives.  Artists, museums
-and canvas sizes pass through unchanged.
+hours lose exactly the second copy of a repeated (museum, day), so a third
+copy survives.  Artists, museums and canvas sizes pass through unchanged.
 """
 
 from __future__ import annotations
@@ -141,7 +140,7 @@ def read_clean_catalogue(spark: SparkSession, target: str) -> dict[str, DataFram
     return read_catalogue(spark, latest_snapshot(spark, target))
 
 
-# Reference statements (DuckDB, over the raw tables) of the clean tables.
+# SQL statements (DuckDB, over the raw tables) of the clean tables, for tests.
 CLEAN_TABLES_SQL = """
 clean_works AS (
   SELECT work_id, name, artist_id, style, museum_id FROM (
@@ -168,7 +167,7 @@ clean_hours AS (
 
 
 def over_clean(body: str) -> str:
-    """A reference statement ``body`` that may read the clean_* tables."""
+    """A SQL statement ``body`` that may read the clean_* tables."""
     return f"WITH {CLEAN_TABLES_SQL} SELECT * FROM ({body}) AS result"
 
 

@@ -170,7 +170,7 @@ def longest_open_day(cat: Catalogue) -> DataFrame:
     )
 
 
-# Reference statements: weekday and clock parsing written out in DuckDB.
+# SQL statements of the results: weekday and clock parsing written out in DuckDB.
 _SPANS = r"""
 spans AS (
   SELECT *, close_minutes - open_minutes AS span_minutes FROM (

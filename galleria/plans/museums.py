@@ -119,13 +119,13 @@ def country_city_lists(cat: Catalogue) -> DataFrame:
 
 
 def top_country_cities(cat: Catalogue) -> DataFrame:
-    """Countries with the most distinct valid cities (how the script ranks)."""
+    """Countries with the most distinct valid cities, ranked by city count."""
     top = top_k(country_city_lists(cat), "no_of_cities", 1, ties="rank")
     return top.select("country", "cities", "no_of_museums")
 
 
 def top_country_museums(cat: Catalogue) -> DataFrame:
-    """Countries with the most museums in valid cities (what the question asks)."""
+    """Countries with the most museums in valid cities, ranked by museum count."""
     top = top_k(country_city_lists(cat), "no_of_museums", 1, ties="rank")
     return top.select("country", "cities", "no_of_museums")
 

@@ -158,5 +158,5 @@ def _report_sql() -> str:
     )
 
 
-# Rows each analysis of the full report returns, as reference statements.
+# Rows each analysis of the full report returns, as SQL statements.
 CATALOGUE_REPORT_SQL = _report_sql()

@@ -29,7 +29,7 @@ def museum_style_counts(cat: Catalogue) -> DataFrame:
 def style_extremes(cat: Catalogue, k: int = 3) -> DataFrame:
     """The ``k`` most and least popular non-null styles, labelled.
 
-    The bottom uses the script's test ``rank > n - k``, which drops a tie
+    The bottom is the test ``rank > n - k``, which drops a tie
     straddling its boundary; a style at both ends is ``Most Popular``.
     """
     counted = count_by(cat.clean.works.where(F.col("style").isNotNull()), ["style"], "cnt")

@@ -1,4 +1,4 @@
-"""Queries that have a reference statement, found by the ``*_SQL`` naming rule."""
+"""Queries that have a SQL statement of their result, found by the ``*_SQL`` naming rule."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ MODULES = (cleanup, museums, artists, styles, subjects, hours, prices, report)
 HELPERS = {"CLEAN_TABLES_SQL"}
 
 
-def reference_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     out = {}
     for module in MODULES:
         for name, value in vars(module).items():

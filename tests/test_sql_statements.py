@@ -12,15 +12,15 @@ import pytest
 
 from tests.compare import assert_same_rows, columns_of_duck, duck
 from tests.conftest import data_root
-from tests.registry import job_for, reference_statements
+from tests.registry import job_for, sql_statements
 
-STATEMENTS = reference_statements()
+STATEMENTS = sql_statements()
 SLOW = {"catalogue_report", "load_catalogue", "clean_catalogue"}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_equals_reference(spark, name, table_set):
+def test_query_equals_sql_statement(spark, name, table_set):
     if name in SLOW and table_set != "odd":
         pytest.skip("writing jobs are compared once, on the odd tables")
     folder = os.path.join(data_root(), table_set)
