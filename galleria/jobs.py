@@ -338,6 +338,12 @@ def least_popular_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.least_popular_sizes(cat)
 
 
+def museum_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced displayed works and their price range, per museum."""
+    cat = Catalogue.read(spark, folder)
+    return prices.museum_price_summary(cat)
+
+
 def works_without_price(spark: SparkSession, folder: str) -> DataFrame:
     """Clean works with no price row."""
     cat = Catalogue.read(spark, folder)

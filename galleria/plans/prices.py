@@ -175,6 +175,31 @@ def least_popular_sizes(cat: Catalogue, k: int = 3) -> DataFrame:
     return top_k(sizes, "no_of_paintings", k, ties="rank", descending=False)
 
 
+def museum_price_summary(cat: Catalogue) -> DataFrame:
+    """Per museum: priced displayed works and their lowest and highest asking price.
+
+    Clean price rows with a sale price are reduced to one row per work (a
+    partial aggregate) before they meet the displayed clean works, then per
+    museum: no_of_priced_works counts works with at least one priced size,
+    lowest_price and highest_price span all their sizes.  Museums missing from
+    the museum table are left out.
+    """
+    c = cat.clean
+    per_work = (
+        c.product_size.where(F.col("sale_price").isNotNull() & F.col("work_id").isNotNull())
+        .groupBy("work_id")
+        .agg(F.min("sale_price").alias("__low"), F.max("sale_price").alias("__high"))
+    )
+    shown = c.works.where(F.col("museum_id").isNotNull()).select("work_id", "museum_id")
+    per_museum = per_work.join(shown, "work_id").groupBy("museum_id").agg(
+        F.count(F.lit(1)).alias("no_of_priced_works"),
+        F.min("__low").alias("lowest_price"),
+        F.max("__high").alias("highest_price"),
+    )
+    named = per_museum.join(c.museum.select("museum_id", F.col("name").alias("museum_name")), "museum_id")
+    return named.select("museum_id", "museum_name", "no_of_priced_works", "lowest_price", "highest_price")
+
+
 def works_without_price(cat: Catalogue) -> DataFrame:
     """Clean works with no clean price row (null price work ids match nothing).
 
@@ -262,6 +287,15 @@ SELECT size_id, label, no_of_paintings FROM (
 WHERE rnk <= 3
 """)
 
+MUSEUM_PRICE_SUMMARY_SQL = over_clean("""
+SELECT m.museum_id, m.name AS museum_name, count(DISTINCT w.work_id)::BIGINT AS no_of_priced_works,
+       min(p.sale_price) AS lowest_price, max(p.sale_price) AS highest_price
+FROM clean_product_size p JOIN clean_works w ON w.work_id = p.work_id
+JOIN museum m ON m.museum_id = w.museum_id
+WHERE p.sale_price IS NOT NULL
+GROUP BY m.museum_id, m.name
+""")
+
 WORKS_WITHOUT_PRICE_SQL = over_clean("""
 SELECT w.work_id, w.name FROM clean_works w
 WHERE NOT EXISTS (SELECT 1 FROM clean_product_size p WHERE p.work_id = w.work_id)

@@ -347,3 +347,15 @@ def test_preview_of_empty_tables_is_empty(spark):
     cat = catalogue(spark, artist=[(1, "A")])
     got = [r.table_name for r in report.catalogue_preview(cat).collect()]
     assert got == ["artist"]
+
+
+def test_museum_price_summary(spark):
+    cat = catalogue(
+        spark,
+        museum=museums_rows(1, 2),
+        works=[{"work_id": 1, "museum_id": 1}, {"work_id": 2, "museum_id": 1}, {"work_id": 3, "museum_id": None},
+               {"work_id": 4, "museum_id": 9}, {"work_id": 5, "museum_id": 2}],
+        product_size=[(1, 1, 10, 20), (1, 2, 30, 40), (2, 1, 5, 9), (3, 1, 1, 1), (4, 1, 2, 2), (5, 1, None, 7)],
+    )
+    got = rows(prices.museum_price_summary(cat))
+    assert got == [(1, "M1", 2, D("5.00"), D("30.00"))]
