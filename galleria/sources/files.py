@@ -64,7 +64,10 @@ def read_table(
         opts.setdefault("header", "true")
         return _declared(spark.read.options(**opts).schema(_text_schema(spark, path, fmt, schema, opts)).csv(path), schema)
     if fmt == "json":
-        return _declared(spark.read.options(**opts).schema(schema).json(path), schema)
+        # Every primitive is read as text, so nothing is inferred; the declared
+        # columns are then cast, the rest pass through.
+        opts.setdefault("primitivesAsString", "true")
+        return _declared(spark.read.options(**opts).json(path), schema)
     return _declared(spark.read.format(fmt).options(**opts).load(path), schema)
 
 

@@ -39,6 +39,20 @@ def test_csv_export_is_read_with_declared_schema(spark, scratch):
     assert got == [(1, "10.50", "EUR"), (None, "None", "USD")]
 
 
+def test_json_export_keeps_extra_fields(spark, scratch):
+    folder = os.path.join(scratch, "json")
+    path = table_path(folder, "museum_hours", "json")
+    os.makedirs(path)
+    # Made-up hours rows with an extra field and a missing one.
+    with open(os.path.join(path, "part-0.json"), "w") as fh:
+        fh.write('{"museum_id": 7, "day": "Monday", "open": "09:00:AM", "close": "05:00:PM", "note": "x"}\n')
+        fh.write('{"museum_id": "8", "day": "Sunday", "open": null}\n')
+    df = read_table(spark, folder, "museum_hours", fmt="json")
+    assert dict(df.dtypes)["museum_id"] == "bigint" and dict(df.dtypes)["note"] == "string"
+    got = sorted(((r.museum_id, r.day, r.close, r.note) for r in df.collect()), key=str)
+    assert got == [(7, "Monday", "05:00:PM", "x"), (8, "Sunday", None, None)]
+
+
 def test_load_catalogue_counts_every_row(spark, odd_dir, scratch):
     target = os.path.join(scratch, "raw")
     counts = dict(report.load_catalogue(spark, odd_dir, target).collect())
