@@ -10,7 +10,7 @@ from galleria.functions.text import WEEKDAYS, clock_minutes, format_clock, weekd
 from galleria.operators.cleaning import copies_after_first, keep_first
 from galleria.operators.grouping import count_by
 from galleria.plans.cleanup import HOURS_KEYS, HOURS_ORDER, over_clean
-from galleria.sources.files import write_table
+from galleria.sources.files import write_tables
 
 
 def with_minutes(hours: DataFrame) -> DataFrame:
@@ -81,11 +81,11 @@ def valid_hours(cat: Catalogue) -> DataFrame:
 
 
 def quarantine_hours(cat: Catalogue, target: str) -> dict[str, str]:
-    """Write failing hours rows (with reasons) and passing rows as two tables."""
-    return {
-        "quarantine": write_table(invalid_hours(cat), target, "museum_hours_quarantine"),
-        "accepted": write_table(valid_hours(cat), target, "museum_hours_accepted"),
-    }
+    """Write failing hours rows (with reasons) and passing rows as two new tables."""
+    paths = write_tables(
+        {"museum_hours_quarantine": invalid_hours(cat), "museum_hours_accepted": valid_hours(cat)}, target
+    )
+    return {"quarantine": paths["museum_hours_quarantine"], "accepted": paths["museum_hours_accepted"]}
 
 
 def museum_week_schedule(cat: Catalogue) -> DataFrame:
