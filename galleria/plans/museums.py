@@ -142,26 +142,70 @@ RELATIONS = (
 )
 
 
+def _clean_reference_counts(cat: Catalogue) -> DataFrame:
+    """(relation, target, value, refs): non-null references per value in the clean tables.
+
+    Works references need the surviving copy of each work.  Every other
+    reference is a key column of its table, and cleanup only removes copies
+    of a key, so its clean count follows from the raw keys with hash
+    aggregates: one per distinct price (work, size) pair, tag pair or image
+    work id, and for opening hours ``c - 1`` rows per (museum, day) seen
+    ``c >= 2`` times.  A stored clean snapshot is counted directly.
+    """
+    def stacked(df: DataFrame, relation: str, target: str, column: str, refs: str | None = None) -> DataFrame:
+        weight = F.col(refs) if refs else F.lit(1)
+        return df.select(
+            F.lit(relation).alias("relation"),
+            F.lit(target).alias("target"),
+            F.col(column).cast("long").alias("value"),
+            weight.cast("long").alias("refs"),
+        )
+
+    c = cat.clean
+    parts = [
+        stacked(c.works, "works.artist_id", "artist", "artist_id"),
+        stacked(c.works, "works.museum_id", "museum", "museum_id"),
+    ]
+    if cat.has_stored_clean:
+        parts += [
+            stacked(c.museum_hours, "museum_hours.museum_id", "museum", "museum_id"),
+            stacked(c.product_size, "product_size.work_id", "works", "work_id"),
+            stacked(c.product_size, "product_size.size_id", "canvas_size", "size_id"),
+            stacked(c.subject, "subject.work_id", "works", "work_id"),
+            stacked(c.image_link, "image_link.work_id", "works", "work_id"),
+        ]
+    else:
+        days = count_by(cat.museum_hours, ["museum_id", "day"], "__rows")
+        kept = days.withColumn("__kept", F.col("__rows") - F.when(F.col("__rows") >= 2, 1).otherwise(0))
+        sizes = cat.product_size.select("work_id", "size_id").distinct()
+        parts += [
+            stacked(kept, "museum_hours.museum_id", "museum", "museum_id", "__kept"),
+            stacked(sizes, "product_size.work_id", "works", "work_id"),
+            stacked(sizes, "product_size.size_id", "canvas_size", "size_id"),
+            stacked(cat.subject.select("work_id", "subject").distinct(), "subject.work_id", "works", "work_id"),
+            stacked(cat.image_link.select("work_id").distinct(), "image_link.work_id", "works", "work_id"),
+        ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def orphan_references(cat: Catalogue) -> DataFrame:
     """Per relation of the clean catalogue: references checked and orphans found.
 
-    All references are stacked into one (relation, target, value) table and
-    counted per value in a single partial aggregate, so a heavily referenced
-    id crosses the shuffle once per task; all referred keys are stacked into
-    one distinct (target, value) table; one join tells which values resolve.
+    References of all relations are stacked into one (relation, target, value)
+    table and summed per value in a single partial aggregate, so a heavily
+    referenced id crosses the shuffle once per task; all referred keys are
+    stacked into one distinct (target, value) table; one join tells which
+    values resolve.
     """
-    c = cat.clean
-    refs = None
-    for relation, table, column, target, _ in RELATIONS:
-        part = c[table].select(
-            F.lit(relation).alias("relation"), F.lit(target).alias("target"), F.col(column).cast("long").alias("value")
-        )
-        refs = part if refs is None else refs.unionByName(part)
-    per_value = count_by(refs.where(F.col("value").isNotNull()), ["relation", "target", "value"], "refs")
+    refs = _clean_reference_counts(cat).where(F.col("value").isNotNull())
+    per_value = refs.groupBy("relation", "target", "value").agg(F.sum("refs").alias("refs"))
     keys = None
     for target, key in sorted({(t, k) for _, _, _, t, k in RELATIONS}):
         # Cleanup keeps one row per work_id, so raw works has the same key set.
-        source = work_ids(cat) if target == "works" else c[target].select(key)
+        source = work_ids(cat) if target == "works" else cat.clean[target].select(key)
         part = source.select(F.lit(target).alias("target"), F.col(key).cast("long").alias("value"))
         keys = part if keys is None else keys.unionByName(part)
     known = keys.where(F.col("value").isNotNull()).distinct().withColumn("hit", F.lit(True))
@@ -170,7 +214,7 @@ def orphan_references(cat: Catalogue) -> DataFrame:
         F.sum("refs").cast("long").alias("checked"),
         F.coalesce(F.sum(F.when(F.col("hit").isNull(), F.col("refs"))), F.lit(0)).cast("long").alias("orphans"),
     )
-    names = c["works"].sparkSession.createDataFrame([(r[0],) for r in RELATIONS], "relation string")
+    names = cat.works.sparkSession.createDataFrame([(r[0],) for r in RELATIONS], "relation string")
     return names.join(totals, "relation", "left").select(
         "relation",
         F.coalesce("checked", F.lit(0)).cast("long").alias("checked"),

@@ -89,3 +89,10 @@ def test_city_laws(cat):
 def test_orphans_never_exceed_checked(cat):
     for r in museums.orphan_references(cat).collect():
         assert 0 <= r.orphans <= r.checked
+
+
+def test_orphan_counts_from_keys_equal_counts_of_a_clean_snapshot(cat):
+    from galleria.plans.cleanup import clean_tables
+
+    snapshot = Catalogue(clean_tables(cat.tables), is_clean=True)
+    assert rows(museums.orphan_references(cat)) == rows(museums.orphan_references(snapshot))
