@@ -78,6 +78,30 @@ def work_ids(cat: Catalogue) -> DataFrame:
     return cat.works.select("work_id").where(F.col("work_id").isNotNull()).distinct()
 
 
+def hours_days(cat: Catalogue) -> DataFrame:
+    """Distinct (museum_id, day) of the hours: the same set before and after cleanup."""
+    return cat.museum_hours.select("museum_id", "day").distinct()
+
+
+def price_pairs(cat: Catalogue) -> DataFrame:
+    """Distinct (work_id, size_id) price keys: exactly the clean price rows' keys."""
+    return cat.product_size.select("work_id", "size_id").distinct()
+
+
+def clean_hours_per_museum(cat: Catalogue, name: str = "rows") -> DataFrame:
+    """Clean opening-hours rows per museum_id, a null id being one group.
+
+    Cleanup removes one row from every (museum_id, day) seen twice or more, so
+    the count follows from per-day counts of the raw rows, hash aggregates
+    only; a stored clean snapshot is counted directly.
+    """
+    if cat.has_stored_clean:
+        return cat.clean.museum_hours.groupBy("museum_id").agg(F.count(F.lit(1)).alias(name))
+    per_day = cat.museum_hours.groupBy("museum_id", "day").agg(F.count(F.lit(1)).alias("__rows"))
+    kept = F.col("__rows") - F.when(F.col("__rows") >= 2, 1).otherwise(0)
+    return per_day.groupBy("museum_id").agg(F.sum(kept).cast("long").alias(name))
+
+
 def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The clean snapshot of a raw catalogue, as lazy DataFrames."""
     return {name: CLEANERS[name](df) if name in CLEANERS else df for name, df in tables.items()}

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.functions.text import WEEKDAYS, clock_minutes, format_clock, weekday
 from galleria.operators.cleaning import copies_after_first, keep_first
-from galleria.operators.grouping import count_by
-from galleria.plans.cleanup import HOURS_KEYS, HOURS_ORDER, over_clean
+from galleria.plans.cleanup import HOURS_KEYS, HOURS_ORDER, clean_hours_per_museum, hours_days, over_clean
 from galleria.sources.files import write_tables
 
 
@@ -119,8 +118,12 @@ def _museums_open_on(hours: DataFrame, day: str) -> DataFrame:
 
 
 def open_sun_mon_in(cat: Catalogue) -> DataFrame:
-    """Museums open Sunday and Monday, shown with their Monday rows."""
-    hours = cat.clean.museum_hours
+    """Museums open Sunday and Monday, shown with their Monday rows.
+
+    Only (museum_id, day) of the clean hours matter, and cleanup keeps every
+    such pair, so the distinct raw pairs are used.
+    """
+    hours = hours_days(cat)
     mondays = hours.where(weekday("day") == "MONDAY").join(_museums_open_on(hours, "SUNDAY"), "museum_id", "left_semi")
     joined = mondays.join(cat.museum.select("museum_id", "name", "city"), "museum_id")
     return joined.select("museum_id", "name", "city", "day").distinct()
@@ -128,7 +131,7 @@ def open_sun_mon_in(cat: Catalogue) -> DataFrame:
 
 def open_sun_mon_exists(cat: Catalogue) -> DataFrame:
     """Museums open Sunday and Monday, shown with their Sunday rows and address."""
-    hours = cat.clean.museum_hours
+    hours = hours_days(cat)
     sundays = hours.where(weekday("day") == "SUNDAY").join(_museums_open_on(hours, "MONDAY"), "museum_id", "left_semi")
     joined = sundays.join(cat.museum.select("museum_id", "name", "city", "state", "country"), "museum_id")
     return joined.select(
@@ -137,7 +140,7 @@ def open_sun_mon_exists(cat: Catalogue) -> DataFrame:
 
 
 def _rows_per_museum(cat: Catalogue) -> DataFrame:
-    return count_by(cat.clean.museum_hours, ["museum_id"], "rows")
+    return clean_hours_per_museum(cat, "rows")
 
 
 def open_daily_exact(cat: Catalogue, days: int = 7) -> DataFrame:

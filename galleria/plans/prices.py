@@ -17,7 +17,7 @@ from galleria.operators.grouping import count_by
 from galleria.operators.membership import unmatched
 from galleria.operators.ranking import top_k, value_bounds
 from galleria.operators.cleaning import keep_first
-from galleria.plans.cleanup import WORKS_ORDER, over_clean
+from galleria.plans.cleanup import WORKS_ORDER, over_clean, price_pairs
 from galleria.sources.files import write_table
 
 HALF = Decimal("0.5")
@@ -168,8 +168,12 @@ def price_extremes_per_size(cat: Catalogue) -> DataFrame:
 
 
 def least_popular_sizes(cat: Catalogue, k: int = 3) -> DataFrame:
-    """Canvas sizes ranked ``k`` or better by fewest clean price rows, ties kept."""
-    counts = count_by(cat.clean.product_size.where(F.col("size_id").isNotNull()), ["size_id"], "__n")
+    """Canvas sizes ranked ``k`` or better by fewest clean price rows, ties kept.
+
+    Clean price rows are one per distinct (work_id, size_id), so they are
+    counted from the distinct raw keys.
+    """
+    counts = count_by(price_pairs(cat).where(F.col("size_id").isNotNull()), ["size_id"], "__n")
     sizes = cat.canvas_size.select("size_id", "label").join(counts, "size_id", "left")
     sizes = sizes.withColumn("no_of_paintings", F.coalesce(F.col("__n"), F.lit(0)).cast("long")).drop("__n")
     return top_k(sizes, "no_of_paintings", k, ties="rank", descending=False)

@@ -96,3 +96,11 @@ def test_orphan_counts_from_keys_equal_counts_of_a_clean_snapshot(cat):
 
     snapshot = Catalogue(clean_tables(cat.tables), is_clean=True)
     assert rows(museums.orphan_references(cat)) == rows(museums.orphan_references(snapshot))
+
+
+def test_key_derived_hour_counts_equal_a_clean_snapshot(cat):
+    from galleria.plans.cleanup import clean_tables
+
+    snapshot = Catalogue(clean_tables(cat.tables), is_clean=True)
+    for query in (hours.open_daily_exact, hours.open_daily_at_least, hours.open_sun_mon_in, prices.least_popular_sizes):
+        assert rows(query(cat)) == rows(query(snapshot))
