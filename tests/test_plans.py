@@ -1,8 +1,8 @@
 """Physical plans stay native and distributed.
 
-No Python runs per row, group-limited windows reduce data before their
-shuffle, filters reach the Parquet scan, and no fact table is windowed in a
-single partition.
+No Python runs per row, no join pairs every row with every other,
+group-limited windows reduce data before their shuffle, filters reach the
+Parquet scan, and no fact table is windowed in a single partition.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ WRITERS = {"load_catalogue", "clean_catalogue", "catalogue_report", "priced_work
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITERS - {"Catalogue", "DataFrame", "SparkSession"}))
-def test_no_python_in_plans(spark, small_dir, name):
+def test_plans_stay_native_and_pair_free(spark, small_dir, name):
     text = plan(getattr(jobs, name)(spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert python_node not in text
+    for pairing_join in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert pairing_join not in text
 
 
 def test_dedupe_limits_each_key_before_the_shuffle(spark, small_dir):
