@@ -17,8 +17,15 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (set locally if missing)."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local context to ask.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    root = sc.getCheckpointDir() or configured
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
