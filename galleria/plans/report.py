@@ -92,7 +92,9 @@ REPORT_ANALYSES: dict[str, Callable[[Catalogue], DataFrame]] = {
 }
 
 
-def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+def catalogue_report(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", parallel: int = 8
+) -> DataFrame:
     """Load, clean and analyse the catalogue in ``source``; publish everything below ``target``.
 
     Layout of ``target``: ``raw/`` holds the typed tables, ``clean/`` the
@@ -100,7 +102,7 @@ def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "
     runs.  The clean snapshot is written before the analyses that read it.
     A rerun publishes new, identical runs, which replace the earlier results
     for every reader of the latest run.  Returns analysis and rows for every
-    written result.
+    written result.  ``parallel`` analyses are written at the same time.
     """
     root = target.rstrip("/")
     raw_target, clean_target, results_target = f"{root}/raw", f"{root}/clean", f"{root}/results"
@@ -110,7 +112,7 @@ def catalogue_report(spark: SparkSession, source: str, target: str, fmt: str = "
     clean = Catalogue.read(spark, cleanup.latest_snapshot(spark, clean_target), is_clean=True)
     cat = Catalogue.read(spark, raw_folder, clean=clean)
     results = {name: analysis(cat) for name, analysis in REPORT_ANALYSES.items()}
-    folder = publish(spark, results, results_target, parallel=8, tag="results")
+    folder = publish(spark, results, results_target, parallel=parallel, tag="results")
     return run_counts(spark, results_target, folder).withColumnRenamed("table_name", "analysis")
 
 
