@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, report, styles, subjects
+from galleria.plans.cleanup import over_clean
 from galleria.workspace import fresh_folder
 
 
@@ -401,3 +402,22 @@ def jdbc_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     clean = Catalogue.read(spark, folder).clean
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     return copy_tables(spark, clean.tables, RANGE_COLUMNS, url, props)
+
+
+# SQL statement (DuckDB, over the raw tables) of the copy's row counts, for tests:
+# every clean table is written and read back whole.
+JDBC_TABLE_COPY_SQL = over_clean(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows_written, count(*)::BIGINT AS rows_read FROM {clean}"
+        for name, clean in (
+            ("artist", "artist"),
+            ("museum", "museum"),
+            ("museum_hours", "clean_hours"),
+            ("canvas_size", "canvas_size"),
+            ("works", "clean_works"),
+            ("product_size", "clean_product_size"),
+            ("subject", "clean_subject"),
+            ("image_link", "clean_image_link"),
+        )
+    )
+)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from galleria.plans.cleanup import over_clean
 from galleria.schemas import SCHEMAS
 from galleria.sources.files import latest_run, publish, table_path
 
@@ -101,3 +102,7 @@ def subject_count_stream(
 def latest_subject_counts(spark: SparkSession, target: str) -> DataFrame:
     """The counts published after the latest batch of ``subject_count_stream``."""
     return spark.read.parquet(table_path(latest_run(spark, target), COUNTS_TABLE))
+
+
+# SQL statement (DuckDB, over the raw tables) of the final counts, for tests.
+STREAM_SUBJECT_COUNTS_SQL = over_clean("SELECT subject, count(*)::BIGINT AS cnt FROM clean_subject GROUP BY subject")

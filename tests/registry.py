@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from galleria import jobs
 from galleria.plans import artists, cleanup, hours, museums, prices, report, styles, subjects
+from galleria.streaming import clean as stream_clean
+from galleria.streaming import jobs as stream_jobs
 
-MODULES = (cleanup, museums, artists, styles, subjects, hours, prices, report)
+MODULES = (cleanup, museums, artists, styles, subjects, hours, prices, report, stream_clean, jobs)
 HELPERS = {"CLEAN_TABLES_SQL"}
 
 
@@ -19,4 +21,4 @@ def sql_statements() -> dict[str, str]:
 
 
 def job_for(name: str):
-    return getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(stream_jobs, name)
