@@ -138,3 +138,14 @@ def test_written_tables_round_trip(spark, scratch):
     back = spark.read.parquet(path)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert back.where(F.col("subject") == "Café").count() == 1
+
+
+def test_previewed_rows_are_rows_of_their_tables(spark, small_dir):
+    cat = Catalogue.read(spark, small_dir)
+    preview = report.catalogue_preview(cat).collect()
+    for name in ("museum", "museum_hours", "canvas_size"):
+        table = cat[name]
+        stored = [json.loads(r) for r in table.select(F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})).toPandas().iloc[:, 0]]
+        shown = [json.loads(r.row) for r in preview if r.table_name == name]
+        for row in shown:
+            assert row in stored
