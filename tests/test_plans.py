@@ -22,12 +22,16 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-QUERIES = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))]
+QUERIES = [
+    name
+    for name, value in vars(jobs).items()
+    if callable(value) and getattr(value, "__module__", "") == jobs.__name__ and not name.startswith("_")
+]
 WRITERS = {"load_catalogue", "clean_catalogue", "catalogue_report", "priced_works_enriched",
-           "quarantined_hours", "jdbc_table_copy", "fresh_folder"}
+           "quarantined_hours", "jdbc_table_copy"}
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITERS - {"Catalogue", "DataFrame", "SparkSession"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITERS))
 def test_plans_stay_native_and_pair_free(spark, small_dir, name):
     text = plan(getattr(jobs, name)(spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
