@@ -107,8 +107,8 @@ def learn_profiles(
     return Profiles(languages, grams, ranks, size)
 
 
-def identify_language(documents: DataFrame, profiles: Profiles, *, text_column: str = "text") -> DataFrame:
-    """Adds ``language`` (a struct of ``predicted`` and ``score``) from the whole text alone.
+def identify_language(documents: DataFrame, profiles: Profiles, *, text_column: str = "text", result_column: str = "language") -> DataFrame:
+    """Adds ``result_column`` (a struct of ``predicted`` and ``score``) from the whole text alone.
 
     ``predicted`` is ``und`` with score 0 if the text is null or has no letter, or
     if no profiles were learned; equal distances go to the first language by name.
@@ -119,7 +119,7 @@ def identify_language(documents: DataFrame, profiles: Profiles, *, text_column:
     def predict(column: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.predict(text or "") for text in column], columns=["predicted", "score"])
 
-    return documents.withColumn("language", predict(F.col(f"`{text_column}`")))
+    return documents.withColumn(result_column, predict(F.col(f"`{text_column}`")))
 
 
 def is_held_out(doc_id: Column) -> Column:

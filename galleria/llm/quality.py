@@ -62,7 +62,7 @@ def line_fails(line: Column) -> Column:
 
 
 def apply_quality_rules(
-    documents: DataFrame, *, text_column: str = "text", min_words: int = 50, max_repeated_percent: int = 50, max_lost_percent: int = 40
+    documents: DataFrame, *, text_column: str = "text", min_words: int = 50, max_repeated_percent: int = 50, max_lost_percent: int = 40, result_column: str = "quality"
 ) -> DataFrame:
     """Adds measures, the cleaned text and the verdict of the quality rules to every document.
 
@@ -71,7 +71,7 @@ def apply_quality_rules(
     ``max_repeated_percent`` of them lie in repeated runs of three words, or if
     cleaning removes more than ``max_lost_percent`` of its characters.
 
-    Adds one struct column, ``quality``, that replaces a column of that name:
+    Adds one struct column, ``result_column``, that replaces a column of that name:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words``, ``base_failed`` (by the first two rules), ``kept`` and
@@ -101,4 +101,4 @@ def apply_quality_rules(
         measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(*[found[name].alias(name) for name in measures], failed.alias("base_failed"), (~failed & ~lost).alias("kept"), found["clean_text"].alias("clean_text"))
 
-    return documents.withColumn("quality", let(let(words_of(text), lambda words: let(lines, lambda written: judged(words, written))), decided))
+    return documents.withColumn(result_column, let(let(words_of(text), lambda words: let(lines, lambda written: judged(words, written))), decided))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galleria.llm.decontamination import find_leaks
+from galleria.llm.jaccard_join import near_copies
 from galleria.llm.language import identify_language, is_held_out, learn_profiles
 from galleria.llm.packing import pack_documents
 from galleria.llm.quality import apply_quality_rules
@@ -54,6 +56,18 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark's test items, one row per document and item."""
+    found = find_leaks(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leak = found.select("doc_id", F.explode("leaks").alias("leak"))
+    return leak.select("doc_id", F.col("leak.item").alias("item_id"), F.col("leak.score").alias("score"), F.col("leak.question_overlap").alias("overlap"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 def warc_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to WARC bundles and reads every record back."""
     path = fresh_folder(spark, "warc")
