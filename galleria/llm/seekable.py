@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INDEX, _SEEK_TABLE, _FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -93,11 +93,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def tails(archives: DataFrame) -> DataFrame:
     """``path`` and ``tail``, the end of each archive with the index and the seek table, cut without Python."""
 
-    def number(start: str) -> str:
-        return f"cast(conv(hex(reverse(substring(content, {start}, 4))), 16, 10) as int)"
+    def number(start: int) -> Column:
+        digits = [F.hex(F.substring("content", start + place, 1)) for place in (3, 2, 1, 0)]
+        return F.conv(F.concat(*digits), 16, 10).cast("int")
 
     return (
-        archives.withColumn("entries", F.expr(number("-9")))
-        .withColumn("index_size", F.expr(number("-21")))
+        archives.withColumn("entries", number(-9))
+        .withColumn("index_size", number(-21))
         .select("path", F.expr("substring(content, -(17 + 12 * entries + index_size))").alias("tail"))
     )
