@@ -36,20 +36,35 @@ def cuts(sizes: Sequence[int], shards: int) -> list[int]:
     return filled(low)[:-1]
 
 
+def oversized(sizes: Sequence[int], shards: int) -> list[int]:
+    """Places of the sizes that exceed an equal share of what is left without them; fewer than ``shards``."""
+    found: list[int] = []
+    while True:
+        share = (sum(sizes) - sum(sizes[k] for k in found)) / (shards - len(found))
+        larger = [k for k, size in enumerate(sizes) if size > share]
+        if len(larger) == len(found):
+            return found
+        found = larger
+
+
 def assign_shards(rows: DataFrame, shards: int, *, key: Column, size: Column, groups: int = GROUPS) -> DataFrame:
     """Adds ``shard`` (0 to ``shards`` - 1) so that the sums of ``size`` are nearly equal and equal keys stay together.
 
     Keys are dealt by their hash to ``groups`` ordered atomic groups; their sizes
-    are summed by Spark, and consecutive groups form a shard (``cuts``).  Only
+    are summed by Spark.  A group larger than an equal share is a shard alone, and
+    of the others consecutive ones form a shard (``cuts``).  Only
     these sums reach the driver, and only the ``groups`` rows that say which
-    group lies in which shard are broadcast.  Use at least some hundred groups per shard.  A
-    key larger than a shard's share fills a shard alone with its group.  Null
+    group lies in which shard are broadcast.  Use at least some hundred groups per shard.  Null
     keys are one key; a null size counts as 0.  Rows do not move between tasks.
     """
     group = F.pmod(F.xxhash64(key), F.lit(groups))
     sums = dict(rows.groupBy(group.alias("group")).agg(F.sum(F.coalesce(size, F.lit(0))).alias("size")).collect())
-    bounds = F.array(*map(F.lit, cuts([sums.get(k, 0) for k in range(groups)], shards))).cast("array<long>")
-    shard = F.size(F.filter(bounds, lambda bound: bound <= F.col("group_of_shard")))
+    sizes = [sums.get(k, 0) for k in range(groups)]
+    alone = oversized(sizes, shards)
+    inner = cuts([size * (k not in alone) for k, size in enumerate(sizes)], shards - len(alone))
+    own, bounds = (F.array(*map(F.lit, places)).cast("array<long>") for places in (alone, inner))
+    place = F.array_position(own, F.col("group_of_shard"))
+    shard = F.when(place > 0, place - 1).otherwise(len(alone) + F.size(F.filter(bounds, lambda bound: bound <= F.col("group_of_shard")))).cast("int")
     lookup = rows.sparkSession.range(groups).withColumnRenamed("id", "group_of_shard").select("group_of_shard", shard.alias("shard"))
     return rows.withColumn("group_of_shard", group).join(F.broadcast(lookup), "group_of_shard").drop("group_of_shard")
 
