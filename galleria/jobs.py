@@ -225,6 +225,11 @@ def artist_country_lists(spark: SparkSession, folder: str) -> DataFrame:
     return artists.artist_country_lists(cat)
 
 
+def artist_lifespan_styles(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists and works per nationality, style and life status."""
+    return artists.artist_lifespan_styles(Catalogue.read(spark, folder))
+
+
 def approx_distinct_artists_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct artists shown per country."""
     cat = Catalogue.read(spark, folder)

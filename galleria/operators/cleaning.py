@@ -79,8 +79,14 @@ def drop_copy_at(
 
     Keys with fewer copies are unchanged; copies after ``position`` stay.
     """
-    columns = df.columns
-    counted = variants(df)
+    return drop_counted_copy_at(variants(df), keys, position, order)
+
+
+def drop_counted_copy_at(
+    counted: DataFrame, keys: Sequence[str], position: int, order: Sequence[str] | None = None
+) -> DataFrame:
+    """``drop_copy_at`` for rows that come as ``variants``: distinct, with their number in ``__copies``."""
+    columns = [c for c in counted.columns if c != COUNT]
     lead = _leading_variants(counted, columns, keys, order, position)
     target = lead.where(
         (F.col("__before") < position) & (F.col("__before") + F.col(COUNT) >= position)

@@ -1,4 +1,4 @@
-"""Existence tests between tables: semi joins and the two kinds of anti join."""
+"""Existence tests between tables: the two kinds of anti join."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def matching(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Rows of ``left`` whose ``on`` value occurs in ``right``; null never matches."""
-    return left.join(right.select(on).where(F.col(on).isNotNull()).distinct(), on, "left_semi")
-
-
 def unmatched(left: DataFrame, right: DataFrame, on: str, null_aware: bool = False) -> DataFrame:
     """Rows of ``left`` whose ``on`` value occurs nowhere in ``right``.
 

@@ -15,9 +15,12 @@ from galleria.operators.grouping import count_by, distinct_count_by, sorted_list
 from galleria.operators.ranking import attach_ranks, top_k
 from galleria.plans.cleanup import over_clean
 
-# Relative standard deviation of the distinct-count sketch; three deviations
-# stay well inside a 5% error.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: 14 gives a relative
+# standard deviation of 0.8%, so three deviations stay well inside a 5% error.
+SKETCH_BITS = 14
+
+# Ages beyond this are not taken for a living artist's.
+LONGEST_LIFE = 110
 
 
 def works_per_artist(cat: Catalogue) -> DataFrame:
@@ -77,27 +80,43 @@ def artist_country_lists(cat: Catalogue) -> DataFrame:
     return lists.join(names, "artist_id", "left").select("artist_id", "full_name", "countries", "no_of_countries")
 
 
-def approx_distinct_artists_per_country(cat: Catalogue, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct_artists_per_country(cat: Catalogue, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct artists with displayed works, per country.
 
-    A HyperLogLog++ sketch per country is built in every task and merged, so
-    the count needs no shuffle of artist ids and a constant memory per country.
+    A HyperLogLog sketch per museum is built in every task and merged; only
+    these sketches meet the museum table and are merged again per country, so
+    no single work is joined and a museum with many works moves no more than
+    one with few.
+    """
+    displayed = cat.clean.works.where(F.col("museum_id").isNotNull())
+    sketches = displayed.groupBy("museum_id").agg(F.hll_sketch_agg("artist_id", sketch_bits).alias("artists"))
+    shown = sketches.join(cat.museum.select("museum_id", "country"), "museum_id")
+    return shown.groupBy("country").agg(F.hll_sketch_estimate(F.hll_union_agg("artists")).cast("long").alias("approx_artists"))
+
+
+def artist_lifespan_styles(cat: Catalogue, as_of: int = 2026) -> DataFrame:
+    """Artists and their clean works per nationality, main style and life status.
+
+    An artist without a year of death is presumed living if born at most
+    ``LONGEST_LIFE`` years before ``as_of``, and unknown otherwise.  Works are
+    counted per artist before they meet the artists.
     """
-    shown = cat.clean.works.join(cat.museum.select("museum_id", "country"), "museum_id")
-    return shown.groupBy("country").agg(F.approx_count_distinct("artist_id", rsd).cast("long").alias("approx_artists"))
+    status = (
+        F.when(F.col("death").isNotNull(), "deceased")
+        .when(F.col("birth") >= as_of - LONGEST_LIFE, "presumed living")
+        .otherwise("unknown")
+    )
+    known = works_per_artist(cat).where(F.col("artist_id").isNotNull())
+    people = cat.artist.select("artist_id", "nationality", "style", status.alias("life_status")).join(known, "artist_id", "left")
+    return people.groupBy("nationality", "style", "life_status").agg(
+        F.count(F.lit(1)).alias("artists"), F.coalesce(F.sum("no_of_paints"), F.lit(0)).cast("long").alias("works")
+    )
 
 
 _PER_ARTIST = """
 per_artist AS (SELECT artist_id, count(*)::BIGINT AS no_of_paints FROM clean_works GROUP BY artist_id)
 """
 
-TOP_ARTISTS_SQL = over_clean(f"""
-WITH {_PER_ARTIST}
-SELECT a.full_name, w.no_of_paints FROM artist a JOIN (
-  SELECT artist_id, no_of_paints, rank() OVER (ORDER BY no_of_paints DESC) AS rnk FROM per_artist) w
-ON a.artist_id = w.artist_id WHERE w.rnk <= 5
-""")
-
 ARTIST_RANKINGS_SQL = over_clean(f"""
 WITH {_PER_ARTIST}
 SELECT p.artist_id, a.full_name, p.no_of_paints, rank() OVER (ORDER BY p.no_of_paints DESC)::BIGINT AS rnk
@@ -116,13 +135,6 @@ SELECT a.full_name, c.no_of_paintings FROM artist a JOIN (
 ON a.artist_id = c.artist_id
 """)
 
-MULTI_COUNTRY_BY_NAME_SQL = over_clean("""
-SELECT full_name AS artist, count(*)::BIGINT AS no_of_countries FROM (
-  SELECT DISTINCT a.full_name, m.country FROM clean_works w
-  JOIN artist a ON a.artist_id = w.artist_id JOIN museum m ON m.museum_id = w.museum_id)
-GROUP BY full_name HAVING count(*) > 1
-""")
-
 ARTIST_COUNTRY_LISTS_SQL = over_clean(f"""
 WITH {_SHOWN}
 SELECT s.artist_id, a.full_name,

@@ -159,11 +159,6 @@ def latest_snapshot(spark: SparkSession, target: str) -> str:
     return latest_run(spark, target)
 
 
-def read_clean_catalogue(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The tables of the latest published clean snapshot below ``target``."""
-    return read_catalogue(spark, latest_snapshot(spark, target))
-
-
 # SQL statements (DuckDB, over the raw tables) of the clean tables, for tests.
 CLEAN_TABLES_SQL = """
 clean_works AS (

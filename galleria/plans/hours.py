@@ -212,21 +212,6 @@ SELECT museum_id, count(*)::BIGINT AS hour_rows, count(DISTINCT weekday)::BIGINT
 FROM spans GROUP BY museum_id
 """)
 
-OPEN_SUN_MON_IN_SQL = over_clean("""
-SELECT DISTINCT a.museum_id, a.name, a.city, b."day"
-FROM museum a JOIN clean_hours b ON a.museum_id = b.museum_id
-WHERE upper(rtrim(b."day", ' ')) = 'MONDAY'
-  AND a.museum_id IN (SELECT museum_id FROM clean_hours WHERE upper(rtrim("day", ' ')) = 'SUNDAY')
-""")
-
-OPEN_SUN_MON_EXISTS_SQL = over_clean("""
-SELECT DISTINCT m.museum_id, m.name AS museum_name, m.city, m.state, m.country, mh."day"
-FROM clean_hours mh JOIN museum m ON m.museum_id = mh.museum_id
-WHERE upper(rtrim(mh."day", ' ')) = 'SUNDAY'
-  AND EXISTS (SELECT 1 FROM clean_hours mh2
-              WHERE mh2.museum_id = mh.museum_id AND upper(rtrim(mh2."day", ' ')) = 'MONDAY')
-""")
-
 OPEN_DAILY_EXACT_SQL = over_clean("""
 SELECT count(*)::BIGINT AS no_of_museums FROM (
   SELECT museum_id FROM clean_hours GROUP BY museum_id HAVING count(*) = 7)

@@ -98,14 +98,22 @@ def fifth_country(cat: Catalogue, n: int = 5) -> DataFrame:
     return at_rank(works_per_country(cat), "no_of_paintings", n)
 
 
+def _in_valid_cities(cat: Catalogue) -> DataFrame:
+    """Country and city of museums with a country and a digit-free city."""
+    city, country = F.col("city"), F.col("country")
+    return cat.museum.where(city.isNotNull() & country.isNotNull() & ~contains_digit(city)).select("country", "city")
+
+
 def country_city_lists(cat: Catalogue) -> DataFrame:
     """Per country, its digit-free museum cities as a sorted list, with counts.
 
     ``collect_set`` is merged from per-task partial sets, so each country
     carries one entry per distinct city through the shuffle.
     """
-    city, country = F.col("city"), F.col("country")
-    valid = cat.museum.where(city.isNotNull() & country.isNotNull() & ~contains_digit(city))
+    return _city_lists(_in_valid_cities(cat))
+
+
+def _city_lists(valid: DataFrame) -> DataFrame:
     grouped = valid.groupBy("country").agg(
         F.array_sort(F.collect_set("city")).alias("__cities"),
         F.count(F.lit(1)).alias("no_of_museums"),
@@ -120,14 +128,22 @@ def country_city_lists(cat: Catalogue) -> DataFrame:
 
 def top_country_cities(cat: Catalogue) -> DataFrame:
     """Countries with the most distinct valid cities, ranked by city count."""
-    top = top_k(country_city_lists(cat), "no_of_cities", 1, ties="rank")
-    return top.select("country", "cities", "no_of_museums")
+    return _leading_countries(cat, "no_of_cities")
 
 
 def top_country_museums(cat: Catalogue) -> DataFrame:
     """Countries with the most museums in valid cities, ranked by museum count."""
-    top = top_k(country_city_lists(cat), "no_of_museums", 1, ties="rank")
-    return top.select("country", "cities", "no_of_museums")
+    return _leading_countries(cat, "no_of_museums")
+
+
+def _leading_countries(cat: Catalogue, by: str) -> DataFrame:
+    """City lists of the countries with the highest count ``by``; other countries are only counted."""
+    valid = _in_valid_cities(cat)
+    counted = count_by(valid, ["country", "city"], "museums").groupBy("country").agg(
+        F.count(F.lit(1)).alias("no_of_cities"), F.sum("museums").alias("no_of_museums")
+    )
+    leading = top_k(counted, by, 1, ties="rank").select("country")
+    return _city_lists(valid.join(leading, "country", "left_semi")).select("country", "cities", "no_of_museums")
 
 
 # Each relation: referring table, its column, and the table and key referred to.
@@ -249,20 +265,6 @@ per_museum AS (
   WHERE museum_id IS NOT NULL GROUP BY museum_id)
 """
 
-TOP_MUSEUMS_SQL = over_clean(f"""
-WITH {_PER_MUSEUM}
-SELECT name FROM museum WHERE museum_id IN (
-  SELECT museum_id FROM per_museum ORDER BY no_of_paintings DESC, museum_id ASC LIMIT 5)
-""")
-
-TOP_MUSEUMS_DENSE_SQL = over_clean(f"""
-WITH {_PER_MUSEUM}
-SELECT name FROM museum WHERE museum_id IN (
-  SELECT museum_id FROM (
-    SELECT museum_id, dense_rank() OVER (ORDER BY no_of_paintings DESC) AS rnk FROM per_museum)
-  WHERE rnk <= 5)
-""")
-
 MUSEUM_RANKINGS_SQL = over_clean(f"""
 WITH {_PER_MUSEUM}
 SELECT p.museum_id, m.name, p.no_of_paintings,

@@ -151,20 +151,16 @@ def write_priced_works_enriched(cat: Catalogue, target: str) -> str:
 def price_extremes_per_size(cat: Catalogue) -> DataFrame:
     """Per canvas size, the clean price rows at its highest and lowest sale price.
 
-    Per-size bounds are a partial aggregate, so the size holding a tenth of all
-    rows is reduced in every task; the rows are then matched against the small
-    bounds table.
+    Both ends are rank filters within the size, so each task sends only its own
+    extreme rows of a size, however many rows the size has.  A size with a single
+    price has it as its highest one only.
     """
-    ps = cat.clean.product_size.where(F.col("sale_price").isNotNull())
-    bounds = ps.groupBy("size_id").agg(F.max("sale_price").alias("__high"), F.min("sale_price").alias("__low"))
-    price = F.col("sale_price")
-    hits = ps.join(bounds, "size_id").where((price == F.col("__high")) | (price == F.col("__low")))
-    return hits.select(
-        "size_id",
-        "work_id",
-        "sale_price",
-        F.when(price == F.col("__high"), F.lit("EXPENSIVE")).otherwise(F.lit("INEXPENSIVE")).alias("cost_flag"),
-    )
+    ps = cat.clean.product_size.where(F.col("sale_price").isNotNull() & F.col("size_id").isNotNull())
+    ps = ps.select("size_id", "work_id", "sale_price")
+    high = top_k(ps, "sale_price", 1, partition_by=["size_id"])
+    low = top_k(ps, "sale_price", 1, descending=False, partition_by=["size_id"])
+    low = low.join(high.select("size_id", "sale_price").distinct(), ["size_id", "sale_price"], "left_anti")
+    return high.withColumn("cost_flag", F.lit("EXPENSIVE")).unionByName(low.withColumn("cost_flag", F.lit("INEXPENSIVE")))
 
 
 def least_popular_sizes(cat: Catalogue, k: int = 3) -> DataFrame:
@@ -224,46 +220,6 @@ SELECT size_id, label FROM canvas_size WHERE size_id IN (
   SELECT size_id FROM product_size WHERE sale_price = (SELECT max(sale_price) FROM product_size))
 """
 
-PRICIEST_SIZE_DENSE_SQL = """
-SELECT cs.label AS canva_size, ps.sale_price AS price FROM canvas_size cs JOIN (
-  SELECT *, dense_rank() OVER (ORDER BY sale_price DESC NULLS LAST) AS rnk FROM product_size) ps
-ON cs.size_id = ps.size_id WHERE rnk = 1
-"""
-
-PRICIEST_SIZE_RANK_SQL = """
-SELECT cs.label AS canva, ps.sale_price FROM (
-  SELECT *, rank() OVER (ORDER BY sale_price DESC NULLS LAST) AS rnk FROM product_size) ps
-JOIN canvas_size cs ON cs.size_id = ps.size_id WHERE ps.rnk = 1
-"""
-
-PRICE_EXTREMES_FLAGGED_SQL = over_clean("""
-WITH cost AS (
-  SELECT *, CASE WHEN sale_price = (SELECT max(sale_price) FROM clean_product_size) THEN 'EXPENSIVE'
-                 ELSE 'INEXPENSIVE' END AS cost_flag
-  FROM clean_product_size
-  WHERE sale_price = (SELECT max(sale_price) FROM clean_product_size)
-     OR sale_price = (SELECT min(sale_price) FROM clean_product_size))
-SELECT e.full_name, b.sale_price, a.name AS painting_name, c.name AS museum_name, c.city AS museum_city,
-       d.label AS canvas_label, b.cost_flag
-FROM clean_works a JOIN cost b ON a.work_id = b.work_id
-JOIN museum c ON a.museum_id = c.museum_id
-JOIN canvas_size d ON d.size_id = b.size_id
-JOIN artist e ON a.artist_id = e.artist_id
-""")
-
-PRICE_EXTREMES_RANKED_SQL = over_clean("""
-WITH cte AS (
-  SELECT *, rank() OVER (ORDER BY sale_price DESC NULLS LAST) AS rnk,
-            rank() OVER (ORDER BY sale_price ASC NULLS FIRST) AS rnk_asc
-  FROM clean_product_size)
-SELECT w.name AS painting, cte.sale_price, a.full_name AS artist, m.name AS museum, m.city, cz.label AS canvas
-FROM cte JOIN clean_works w ON w.work_id = cte.work_id
-JOIN museum m ON m.museum_id = w.museum_id
-JOIN artist a ON a.artist_id = w.artist_id
-JOIN canvas_size cz ON cz.size_id = cte.size_id
-WHERE rnk = 1 OR rnk_asc = 1
-""")
-
 PRICED_WORKS_ENRICHED_SQL = over_clean("""
 SELECT p.work_id, p.size_id, p.sale_price, p.regular_price, w.name AS painting_name, a.full_name,
        m.name AS museum_name, m.city AS museum_city, m.country, c.label AS canvas_label

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, styles, subjects
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import latest_run, publish, read_catalogue, row_counts, run_counts
+from galleria.sources.files import latest_run, publish, read_catalogue, run_counts
 
 
 def catalogue_preview(cat: Catalogue, n: int = 10) -> DataFrame:
@@ -41,15 +41,8 @@ def load_catalogue(
     The typed tables form one published run (``latest_run(spark, target)``).
     Returns table_name and rows (the rows written, equal to the rows read).
     """
-    tables = read_catalogue(spark, source, fmt, options)
-    read_rows = row_counts(tables)
-    folder = publish(spark, tables, target, tag="raw")
-    counts = run_counts(spark, target, folder)
-    written = dict(counts.collect())
-    for name in TABLE_NAMES:
-        if written[name] != read_rows[name]:
-            raise RuntimeError(f"{name}: read {read_rows[name]} rows but wrote {written[name]}")
-    return counts
+    folder = publish(spark, read_catalogue(spark, source, fmt, options), target, tag="raw", checked=True)
+    return run_counts(spark, target, folder)
 
 
 def clean_catalogue(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
@@ -119,46 +112,3 @@ def catalogue_report(
 LOAD_CATALOGUE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLE_NAMES
 )
-
-
-def _report_sql() -> str:
-    statements = {
-        "undisplayed_works": museums.UNDISPLAYED_WORKS_SQL,
-        "empty_museums_not_in": museums.EMPTY_MUSEUMS_NOT_IN_SQL,
-        "empty_museums": museums.EMPTY_MUSEUMS_SQL,
-        "above_regular_count": prices.ABOVE_REGULAR_COUNT_SQL,
-        "below_half_price": prices.BELOW_HALF_PRICE_SQL,
-        "priciest_size": prices.PRICIEST_SIZE_SQL,
-        "priciest_size_dense": prices.PRICIEST_SIZE_DENSE_SQL,
-        "priciest_size_rank": prices.PRICIEST_SIZE_RANK_SQL,
-        "image_link_count": cleanup.IMAGE_LINK_COUNT_SQL,
-        "non_numeric_city": museums.NON_NUMERIC_CITY_SQL,
-        "city_with_digit": museums.CITY_WITH_DIGIT_SQL,
-        "top_subjects": subjects.TOP_SUBJECTS_SQL,
-        "frequent_subjects": subjects.FREQUENT_SUBJECTS_SQL,
-        "open_sun_mon_in": hours.OPEN_SUN_MON_IN_SQL,
-        "open_sun_mon_exists": hours.OPEN_SUN_MON_EXISTS_SQL,
-        "open_daily_exact": hours.OPEN_DAILY_EXACT_SQL,
-        "open_daily_at_least": hours.OPEN_DAILY_AT_LEAST_SQL,
-        "top_museums": museums.TOP_MUSEUMS_SQL,
-        "top_museums_dense": museums.TOP_MUSEUMS_DENSE_SQL,
-        "top_artists": artists.TOP_ARTISTS_SQL,
-        "longest_open_day": hours.LONGEST_OPEN_DAY_SQL,
-        "top_style_top_pair": styles.TOP_STYLE_TOP_PAIR_SQL,
-        "top_style_museum": styles.TOP_STYLE_MUSEUM_SQL,
-        "multi_country_by_id": artists.MULTI_COUNTRY_BY_ID_SQL,
-        "multi_country_by_name": artists.MULTI_COUNTRY_BY_NAME_SQL,
-        "top_country_cities": museums.TOP_COUNTRY_CITIES_SQL,
-        "price_extremes_flagged": prices.PRICE_EXTREMES_FLAGGED_SQL,
-        "price_extremes_ranked": prices.PRICE_EXTREMES_RANKED_SQL,
-        "fifth_country": museums.FIFTH_COUNTRY_SQL,
-        "style_extremes": styles.STYLE_EXTREMES_SQL,
-    }
-    return " UNION ALL ".join(
-        f"SELECT '{name}' AS analysis, (SELECT count(*) FROM ({sql}) AS q)::BIGINT AS rows"
-        for name, sql in statements.items()
-    )
-
-
-# Rows each analysis of the full report returns, as SQL statements.
-CATALOGUE_REPORT_SQL = _report_sql()

@@ -59,13 +59,16 @@ def top_style_top_pair(cat: Catalogue) -> DataFrame:
 
 
 def top_style_museum(cat: Catalogue) -> DataFrame:
-    """Museums holding most works of the most popular style or styles."""
-    works = cat.clean.works
-    styles = count_by(works, ["style"], "cnt")
+    """Museums holding most works of the most popular style or styles.
+
+    Works are counted per museum and style first; styles are totalled, ranked and
+    matched on these counts.
+    """
+    per_pair = count_by(cat.clean.works, ["museum_id", "style"], "cnt")
+    styles = per_pair.groupBy("style").agg(F.sum("cnt").alias("cnt"))
     top_styles = top_k(styles, "cnt", 1, ties="rank").where(F.col("style").isNotNull()).select("style")
-    shown = works.where(F.col("museum_id").isNotNull()).join(top_styles, "style", "left_semi")
-    per_pair = count_by(shown, ["museum_id", "style"], "cnt")
-    named = per_pair.join(cat.museum.select("museum_id", "name"), "museum_id")
+    shown = per_pair.where(F.col("museum_id").isNotNull()).join(top_styles, "style", "left_semi")
+    named = shown.join(cat.museum.select("museum_id", "name"), "museum_id")
     counted = named.groupBy("museum_id", "name", "style").agg(F.sum("cnt").cast("long").alias("no_of_paintings"))
     top = top_k(counted, "no_of_paintings", 1, ties="rank")
     return top.select(F.col("name").alias("museum_name"), "style", "no_of_paintings")
@@ -81,31 +84,3 @@ SELECT museum_id, style, count(*)::BIGINT AS no_of_paintings,
        rank() OVER (PARTITION BY museum_id ORDER BY count(*) DESC)::BIGINT AS rnk
 FROM clean_works WHERE museum_id IS NOT NULL GROUP BY museum_id, style
 """)
-
-STYLE_EXTREMES_SQL = over_clean("""
-SELECT style, CASE WHEN rnk <= 3 THEN 'Most Popular' ELSE 'Least Popular' END AS remarks FROM (
-  SELECT style, rank() OVER (ORDER BY count(*) DESC) AS rnk, count(*) OVER () AS n
-  FROM clean_works WHERE style IS NOT NULL GROUP BY style)
-WHERE rnk <= 3 OR rnk > n - 3
-""")
-
-TOP_STYLE_TOP_PAIR_SQL = over_clean("""
-SELECT m.name, p.style, p.no_of_paintings FROM museum m JOIN (
-  SELECT museum_id, style, count(style)::BIGINT AS no_of_paintings,
-         rank() OVER (ORDER BY count(style) DESC) AS rnk
-  FROM clean_works WHERE museum_id IS NOT NULL GROUP BY museum_id, style) p
-ON m.museum_id = p.museum_id
-WHERE p.rnk = 1 AND p.style = (
-  SELECT style FROM clean_works WHERE style IS NOT NULL GROUP BY style ORDER BY count(*) DESC, style ASC LIMIT 1)
-""")
-
-TOP_STYLE_MUSEUM_SQL = over_clean("""
-WITH pop AS (SELECT style, rank() OVER (ORDER BY count(*) DESC) AS rnk FROM clean_works GROUP BY style),
-counted AS (
-  SELECT w.museum_id, m.name AS museum_name, w.style, count(*)::BIGINT AS no_of_paintings,
-         rank() OVER (ORDER BY count(*) DESC) AS rnk
-  FROM clean_works w JOIN museum m ON m.museum_id = w.museum_id JOIN pop p ON p.style = w.style
-  WHERE w.museum_id IS NOT NULL AND p.rnk = 1
-  GROUP BY w.museum_id, m.name, w.style)
-SELECT museum_name, style, no_of_paintings FROM counted WHERE rnk = 1
-""")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from galleria.operators.grouping import count_by
 from galleria.operators.ranking import attach_ranks, top_k
 from galleria.plans.cleanup import over_clean, work_ids
 
-# Frequent-items sketch: items it tracks, and the share of rows a subject must
-# reach to be reported.  With 10000 tracked items the count error stays below
-# 0.035% of the rows, so a 0.95% cut keeps every subject at 1% or more and no
-# subject under 0.9%.
-SKETCH_ITEMS = 10000
-SKETCH_REPORTED = 200
+# Share of rows a subject must reach to be reported.  The frequent-items sketch
+# errs by at most 3.5 rows in as many rows as it tracks items; it tracks so many
+# that this stays below a 27th of the share.  At 0.95% every subject with 1% or
+# more of the rows is reported and none under 0.9%.
 FREQUENT_SHARE = 0.0095
+TRACKED_PER_SHARE = 95
+MOST_TRACKED = 1_000_000
 
 
 def tagged_works(cat: Catalogue) -> DataFrame:
@@ -50,12 +52,18 @@ def approx_top_subjects(cat: Catalogue, share: float = FREQUENT_SHARE) -> DataFr
 
     A mergeable frequent-items sketch of the non-null subjects is built per
     task and combined, together with the row count, in a single aggregate; no
-    per-subject shuffle happens.
+    per-subject shuffle happens.  The sketch grows with 1 / ``share``, and all
+    subjects that can reach the share are reported; a share too small for the
+    largest sketch is an error.
     """
+    tracked = math.ceil(TRACKED_PER_SHARE / share)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"share must be at least {TRACKED_PER_SHARE / MOST_TRACKED}")
+    reported = math.ceil(1.1 / share) + 1
     sketch = cat.clean.subject.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(
-            f"approx_top_k(subject, {SKETCH_REPORTED}, {SKETCH_ITEMS}) FILTER (WHERE subject IS NOT NULL)"
+            f"approx_top_k(subject, {reported}, {tracked}) FILTER (WHERE subject IS NOT NULL)"
         ).alias("items"),
     )
     items = sketch.select("n", F.explode("items").alias("item"))

@@ -86,21 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Grouping keys used by the cleanup: rows sharing these values are copies.
-KEYS: dict[str, tuple[str, ...]] = {
-    "artist": ("artist_id",),
-    "museum": ("museum_id",),
-    "museum_hours": ("museum_id", "day"),
-    "canvas_size": ("size_id",),
-    "works": ("work_id",),
-    "product_size": ("work_id", "size_id"),
-    "subject": ("work_id", "subject"),
-    "image_link": ("work_id",),
-}
-
-# Tables that the cleanup changes, and the column each is read back by in ranges.
-CLEANED_TABLES = ("museum_hours", "works", "product_size", "subject", "image_link")
-
+# The column each table is read back by in ranges.
 RANGE_COLUMNS: dict[str, str] = {
     "artist": "artist_id",
     "museum": "museum_id",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,28 +23,34 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast declared columns to their declared types; keep extra columns as they are."""
-    declared = {f.name: f.dataType for f in schema.fields}
-    present = set(df.columns)
-    cols = []
-    for name in df.columns:
-        kind = declared.get(name)
-        cols.append(F.col(name).cast(kind).alias(name) if kind is not None else F.col(name))
-    for f in schema.fields:
-        if f.name not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-def _text_schema(spark: SparkSession, path: str, fmt: str, schema: T.StructType, options: Mapping[str, str]) -> T.StructType:
-    """Declared types for the declared columns of a text export, text for the rest."""
+class MissingColumns(ValueError):
+    """A table's files lack declared columns."""
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _exact(column: Column, kind: T.DataType) -> Column:
+    """``column`` as ``kind``; a value that this would change or lose raises an error."""
+    wide = T.DecimalType(38, 12)
+    number = isinstance(kind, (T.DecimalType, T.LongType))
+    value = column.try_cast(kind)
+    same = column.try_cast(wide).eqNullSafe(value.cast(wide)) & value.isNotNull() if number else value.isNotNull()
+    failure = F.raise_error(F.concat(F.lit(f"not a {kind.simpleString()}: "), column.cast("string")))
+    return F.when(column.isNull() | same, value).otherwise(failure.cast(kind))
+
+
+def _declared(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Declared columns in their declared types; extra columns as they are."""
     declared = {f.name: f.dataType for f in schema.fields}
-    if fmt == "csv":
-        names = spark.read.options(**options).option("inferSchema", "false").csv(path).columns
-    else:
-        names = [f.name for f in schema.fields]
-    return T.StructType([T.StructField(n, declared.get(n, T.StringType()), True) for n in names])
+    missing = sorted(set(declared) - set(df.columns))
+    if missing:
+        raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[_exact(_named(name), declared[name]).alias(name) if declared.get(name, kinds[name]) != kinds[name] else _named(name) for name in df.columns]
+    )
 
 
 def read_table(
@@ -54,21 +60,24 @@ def read_table(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Table ``name`` from ``folder`` with its declared schema."""
-    schema = SCHEMAS[name]
-    path = table_path(folder, name, fmt)
-    opts = dict(options or {})
-    if fmt == "parquet":
-        return _declared(spark.read.options(**opts).parquet(path), schema)
+    """Table ``name`` from ``folder`` with its declared schema.
+
+    No value is changed: a number that its declared type cannot hold exactly, a
+    malformed row and a missing declared column are errors.  CSV and JSON are read
+    as text first and then converted.  CSV follows the usual quoting (a doubled
+    quote inside quotes), and all files of a table must have the same header.  The
+    option ``multiLine=true`` allows line breaks inside quotes; each file is then
+    read by a single task.
+    """
+    schema, path, opts = SCHEMAS[name], table_path(folder, name, fmt), dict(options or {})
     if fmt == "csv":
-        opts.setdefault("header", "true")
-        return _declared(spark.read.options(**opts).schema(_text_schema(spark, path, fmt, schema, opts)).csv(path), schema)
+        opts = {"header": "true", "escape": '"', "mode": "FAILFAST"} | opts
+        columns = spark.read.options(**opts).csv(path).columns
+        text = T.StructType([T.StructField(column, T.StringType()) for column in columns])
+        return _declared(spark.read.options(**opts).option("enforceSchema", "false").schema(text).csv(path), schema, path)
     if fmt == "json":
-        # Every primitive is read as text, so nothing is inferred; the declared
-        # columns are then cast, the rest pass through.
-        opts.setdefault("primitivesAsString", "true")
-        return _declared(spark.read.options(**opts).json(path), schema)
-    return _declared(spark.read.format(fmt).options(**opts).load(path), schema)
+        opts = {"primitivesAsString": "true", "mode": "FAILFAST"} | opts
+    return _declared(spark.read.format(fmt).options(**opts).load(path), schema, path)
 
 
 def read_catalogue(
@@ -110,7 +119,7 @@ MANIFEST = "_manifest"
 
 
 def publish(
-    spark: SparkSession, frames: Mapping[str, DataFrame], target: str, parallel: int = 4, tag: str = ""
+    spark: SparkSession, frames: Mapping[str, DataFrame], target: str, parallel: int = 4, tag: str = "", checked: bool = False
 ) -> str:
     """Write ``frames`` as one run below ``target`` and publish the run.
 
@@ -119,12 +128,17 @@ def publish(
     ``target/_manifest.parquet``.  Readers use ``latest_run``, so they never
     see a half-written run, and a rerun replaces the results for readers by
     publishing a newer run; nothing already written is changed or removed.
-    Returns the run folder.
+    With ``checked``, rows are counted as they are read, and a run whose files
+    hold other numbers is an error and is not published.  Returns the run folder.
     """
     run = uuid.uuid4().hex
     folder = f"{target.rstrip('/')}/run={run}"
-    write_tables(frames, folder, parallel)
+    seen = {name: Observation() for name in frames} if checked else {}
+    write_tables({name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) if checked else df for name, df in frames.items()}, folder, parallel)
     counts = row_counts({name: spark.read.parquet(table_path(folder, name)) for name in frames})
+    for name, observed in seen.items():
+        if observed.get["rows"] != counts[name]:
+            raise RuntimeError(f"{name}: read {observed.get['rows']} rows but wrote {counts[name]}")
     entries = spark.createDataFrame(
         [(run, tag, name, counts[name]) for name in frames],
         "run string, tag string, table_name string, rows bigint",
@@ -157,11 +171,6 @@ def run_counts(spark: SparkSession, target: str, folder: str) -> DataFrame:
     return manifest(spark, target).where(F.col("run") == run).select("table_name", "rows")
 
 
-def stored_rows(spark: SparkSession, folder: str, name: str) -> int:
-    """Row count of a written table, answered from Parquet footers."""
-    return spark.read.parquet(table_path(folder, name)).count()
-
-
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """Row counts of several tables, computed by one Spark job."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in frames.items()]

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from galleria.plans.cleanup import over_clean
+from galleria.operators.cleaning import COUNT, drop_counted_copy_at
+from galleria.plans.cleanup import HOURS_KEYS, HOURS_ORDER, over_clean
 from galleria.schemas import SCHEMAS
 from galleria.sources.files import latest_run, publish, table_path
 
 COUNTS_TABLE = "subject_counts"
+HOURS_TABLE = "museum_hours"
 
 
 def arriving_files(
@@ -31,13 +33,15 @@ def arriving_files(
     glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files of ``table`` arriving in ``source``."""
+    """A stream of the Parquet files of ``table`` arriving in ``source``.
+
+    With ``glob`` only the files and table folders of that name are read, so a
+    folder of several tables can be streamed whether a table is one file or many.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{glob}" if glob else source)
 
 
 def clean_stream(
@@ -50,11 +54,13 @@ def clean_stream(
     glob: str | None = None,
     files_per_batch: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a stream appending the first copy of every new key to ``target``.
 
     With ``once`` the stream processes what has arrived and stops (an
-    incremental batch run); otherwise it keeps running.
+    incremental batch run); otherwise it keeps running and looks for new files
+    every ``interval``.
     """
     rows = arriving_files(spark, source, table, glob, files_per_batch)
     writer = (
@@ -63,7 +69,7 @@ def clean_stream(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if once else writer
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start(target)
 
 
@@ -75,6 +81,7 @@ def subject_count_stream(
     glob: str | None = None,
     files_per_batch: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a stream keeping per-subject counts of distinct (work_id, subject) pairs.
 
@@ -95,10 +102,37 @@ def subject_count_stream(
         .foreachBatch(publish_batch)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if once else writer
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+def clean_hours_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    glob: str | None = None,
+    files_per_batch: int | None = None,
+    once: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Start a stream that keeps clean opening hours current.
+
+    State holds the number of each distinct row.  After every batch the hours
+    without the second copy of each museum and day are published below ``target``
+    as a new run of ``museum_hours``, so a late copy can bring a removed row back
+    and remove another.
+    """
+    counts = arriving_files(spark, source, HOURS_TABLE, glob, files_per_batch).groupBy(*SCHEMAS[HOURS_TABLE].names).agg(F.count(F.lit(1)).alias(COUNT))
+
+    def publish_batch(batch: DataFrame, epoch: int) -> None:
+        clean = drop_counted_copy_at(batch, HOURS_KEYS, 2, HOURS_ORDER)
+        publish(batch.sparkSession, {HOURS_TABLE: clean}, target, tag=f"batch {epoch}")
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)).start()
+
+
 def latest_subject_counts(spark: SparkSession, target: str) -> DataFrame:
     """The counts published after the latest batch of ``subject_count_stream``."""
     return spark.read.parquet(table_path(latest_run(spark, target), COUNTS_TABLE))

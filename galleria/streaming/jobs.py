@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galleria.streaming.clean import clean_stream, latest_subject_counts, subject_count_stream
+from galleria.streaming.clean import HOURS_TABLE, clean_hours_stream, clean_stream, latest_subject_counts, subject_count_stream
+from galleria.sources.files import latest_run, table_path
 from galleria.workspace import fresh_folder
 
 
@@ -38,3 +39,30 @@ def stream_subject_counts(spark: SparkSession, folder: str) -> DataFrame:
     query = subject_count_stream(spark, folder, target, f"{base}/checkpoint", glob="subject*.parquet")
     query.awaitTermination()
     return latest_subject_counts(spark, target)
+
+
+def stream_clean_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean opening hours kept current from arriving files."""
+    base = fresh_folder(spark, "stream_clean_hours")
+    target = f"{base}/hours"
+    clean_hours_stream(spark, folder, target, f"{base}/checkpoint", glob=f"{HOURS_TABLE}*.parquet").awaitTermination()
+    return spark.read.parquet(table_path(latest_run(spark, target), HOURS_TABLE))
+
+
+# Key columns of the tables that ``run_stream`` appends to.
+APPENDED = {"works": ("work_id",), "product_size": ("work_id", "size_id")}
+# Tables that ``run_stream`` publishes anew after each batch.
+PUBLISHED = {"subject": subject_count_stream, HOURS_TABLE: clean_hours_stream}
+
+
+def run_stream(spark: SparkSession, table: str, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
+    """Clean the files of ``table`` that arrive in ``source`` into ``target``, going on where ``checkpoint`` stopped.
+
+    Without ``interval`` the stream ends when all files there are processed.
+    """
+    options = {"glob": f"{table}*.parquet", "once": interval is None} | ({"interval": interval} if interval else {})
+    if table in APPENDED:
+        query = clean_stream(spark, source, table, APPENDED[table], target, checkpoint, **options)
+    else:
+        query = PUBLISHED[table](spark, source, target, checkpoint, **options)
+    query.awaitTermination()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galleria.functions.text import clock_minutes, format_clock
-from galleria.operators.ranking import at_rank, top_k
+from galleria.operators.ranking import at_rank, attach_ranks, top_k
 from galleria.plans import artists, cleanup, hours, museums, prices, styles
 from tests.builders import catalogue, rows
 
@@ -359,3 +359,20 @@ def test_museum_price_summary(spark):
     )
     got = rows(prices.museum_price_summary(cat))
     assert got == [(1, "M1", 2, D("5.00"), D("30.00"))]
+
+
+def test_lifespan_styles_by_hand(spark):
+    # Made-up artists: (id, name, nationality, style, birth, death).
+    people = [(1, "A", "Dutch", "Cubism", 1900, 1950), (2, "B", "Dutch", "Cubism", 1916, None), (3, "C", "Dutch", "Cubism", 1915, None), (4, "D", None, None, None, None)]
+    works = [(10, "w", 1, "x", 5), (11, "w", 1, "x", None), (12, "w", 2, "x", 5), (12, "w", 2, "x", 5), (13, "w", None, "x", 5), (14, "w", 9, "x", 5)]
+    got = artists.artist_lifespan_styles(catalogue(spark, artist=people, works=works), as_of=2026)
+    assert rows(got) == sorted(
+        [("Dutch", "Cubism", "deceased", 1, 2), ("Dutch", "Cubism", "presumed living", 1, 1), ("Dutch", "Cubism", "unknown", 1, 0), (None, None, "unknown", 1, 0)],
+        key=lambda t: tuple((v is None, str(v)) for v in t),
+    )
+
+
+def test_ranks_within_groups_dense_and_gapped(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 3), ("a", 1), ("b", 2)], "g string, n int")
+    got = attach_ranks(df, "n", partition_by=["g"], rank_col="rnk", dense_col="dense")
+    assert rows(got) == [("a", 1, 3, 2), ("a", 3, 1, 1), ("a", 3, 1, 1), ("b", 2, 1, 1)]

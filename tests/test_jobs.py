@@ -11,18 +11,66 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup, report
 from galleria.schemas import TABLE_NAMES
-from galleria.sources.files import latest_run, manifest, read_table, table_path, write_table
+from galleria.sources.files import MissingColumns, latest_run, manifest, read_table, table_path, write_table
+
+
+def _csv(folder, name, *files):
+    """Writes made-up CSV exports of one table."""
+    path = table_path(folder, name, "csv")
+    os.makedirs(path)
+    for number, text in enumerate(files):
+        with open(os.path.join(path, f"part-{number}.csv"), "w") as fh:
+            fh.write(text)
 
 
 def test_load_keeps_extra_columns_and_declared_types(spark, scratch):
     source = os.path.join(scratch, "source")
-    # A made-up export: ids as int, an extra column, a duplicate row.
-    df = spark.createDataFrame([(1, "A", "x"), (1, "A", "x"), (2, None, "y")], "artist_id int, full_name string, note string")
-    df.write.parquet(table_path(source, "artist"))
-    loaded = read_table(spark, source, "artist")
+    # A made-up export: ids as int, an extra column with a dot in its name, a repeated row.
+    rows = [(1, 2, 3, "A", "x"), (1, 2, 3, "A", "x"), (2, None, None, None, "y")]
+    df = spark.createDataFrame(rows, "size_id int, width int, height int, label string, `src.file` string")
+    df.write.parquet(table_path(source, "canvas_size"))
+    loaded = read_table(spark, source, "canvas_size")
     types = dict(loaded.dtypes)
-    assert types["artist_id"] == "bigint" and types["note"] == "string" and types["birth"] == "bigint"
-    assert loaded.count() == 3
+    assert types["size_id"] == "bigint" and types["src.file"] == "string"
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_missing_declared_column_is_an_error(spark, scratch):
+    _csv(scratch, "product_size", "work_id,size_id,saleprice,regular_price\n1,2,10.5,20\n")
+    with pytest.raises(MissingColumns, match="sale_price"):
+        read_table(spark, scratch, "product_size", fmt="csv")
+
+
+def test_csv_quotes_are_kept(spark, scratch):
+    _csv(scratch, "canvas_size", 'size_id,width,height,label\n1,2,3,"The ""Old"" House, Left"\n')
+    assert [tuple(r) for r in read_table(spark, scratch, "canvas_size", fmt="csv").collect()] == [(1, 2, 3, 'The "Old" House, Left')]
+
+
+def test_csv_line_break_in_quotes_needs_the_option(spark, scratch):
+    _csv(scratch, "canvas_size", 'size_id,width,height,label\n1,2,3,"two\nlines"\n')
+    with pytest.raises(Exception):
+        read_table(spark, scratch, "canvas_size", fmt="csv").collect()
+    assert [r.label for r in read_table(spark, scratch, "canvas_size", "csv", {"multiLine": "true"}).collect()] == ["two\nlines"]
+
+
+@pytest.mark.parametrize("row", ["1x,2,10.50,20.00", "1,2,10.129,20.00", "1,2.5,10.50,20.00", "1,2,99999999999.00,1"])
+def test_value_that_would_change_is_an_error(spark, scratch, row):
+    _csv(scratch, "product_size", f"work_id,size_id,sale_price,regular_price\n{row}\n")
+    with pytest.raises(Exception, match="not a"):
+        read_table(spark, scratch, "product_size", fmt="csv").collect()
+
+
+def test_wider_decimals_are_not_rounded(spark, scratch):
+    prices = spark.sql("SELECT 1L AS work_id, 2L AS size_id, CAST(10.129 AS DECIMAL(14,3)) AS sale_price, CAST(5 AS DECIMAL(12,2)) AS regular_price")
+    prices.write.parquet(table_path(scratch, "product_size"))
+    with pytest.raises(Exception, match="not a"):
+        read_table(spark, scratch, "product_size").collect()
+
+
+def test_csv_files_with_other_column_orders_are_an_error(spark, scratch):
+    _csv(scratch, "canvas_size", "size_id,width,height,label\n1,2,3,a\n", "width,size_id,height,label\n2,1,3,a\n")
+    with pytest.raises(Exception):
+        read_table(spark, scratch, "canvas_size", fmt="csv").collect()
 
 
 def test_csv_export_is_read_with_declared_schema(spark, scratch):
@@ -46,7 +94,7 @@ def test_json_export_keeps_extra_fields(spark, scratch):
     # Made-up hours rows with an extra field and a missing one.
     with open(os.path.join(path, "part-0.json"), "w") as fh:
         fh.write('{"museum_id": 7, "day": "Monday", "open": "09:00:AM", "close": "05:00:PM", "note": "x"}\n')
-        fh.write('{"museum_id": "8", "day": "Sunday", "open": null}\n')
+        fh.write('{"museum_id": "8", "day": "Sunday", "open": null, "close": null}\n')
     df = read_table(spark, folder, "museum_hours", fmt="json")
     assert dict(df.dtypes)["museum_id"] == "bigint" and dict(df.dtypes)["note"] == "string"
     got = sorted(((r.museum_id, r.day, r.close, r.note) for r in df.collect()), key=str)

@@ -63,3 +63,15 @@ def test_null_filter_reaches_the_scan(spark, small_dir):
     text = plan(df)
     assert "PushedFilters: [IsNull(museum_id)]" in text
     assert "ReadSchema: struct<name:string,museum_id:bigint>" in text
+
+
+def test_price_extremes_per_size_limit_rows_before_the_size_shuffle(spark, small_dir):
+    text = plan(jobs.price_extremes_per_size(spark, small_dir))
+    assert text.count("WindowGroupLimit [size_id") >= 4
+
+
+def test_only_counts_are_shuffled_on_style(spark, small_dir):
+    lines = plan(jobs.top_style_museum(spark, small_dir)).splitlines()
+    for number, line in enumerate(lines):
+        if "hashpartitioning(style" in line:
+            assert "HashAggregate" in " ".join(lines[number + 1 : number + 4])

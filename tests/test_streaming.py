@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from galleria.__main__ import main
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup
+from galleria.sources.files import latest_run, table_path
 from galleria.streaming.clean import clean_stream, latest_subject_counts, subject_count_stream
 
 
@@ -80,3 +82,29 @@ def test_price_stream_groups_null_keys(spark, odd_dir, scratch):
     assert out.count() == expected.count()
     assert out.select(*keys).exceptAll(expected).count() == 0
     assert out.exceptAll(prices).count() == 0
+
+
+def test_stream_command_resumes_over_table_folders(spark, odd_dir, scratch):
+    works = Catalogue.read(spark, odd_dir).works
+    first, second = works.randomSplit([1.0, 1.0], seed=3)
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("tables", "out", "cp"))
+    first.write.parquet(os.path.join(source, "works.parquet"))
+    main(["stream", "works", source, target, checkpoint])
+    assert spark.read.parquet(target).count() == first.select("work_id").distinct().count()
+    second.write.mode("append").parquet(os.path.join(source, "works.parquet"))
+    main(["stream", "works", source, target, checkpoint])
+    out = spark.read.parquet(target)
+    assert out.count() == out.select("work_id").distinct().count() == works.select("work_id").distinct().count()
+
+
+def test_hours_stream_equals_clean_hours_after_every_batch(spark, odd_dir, scratch):
+    hours = Catalogue.read(spark, odd_dir).museum_hours
+    first, second = hours.randomSplit([1.0, 1.0], seed=5)
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("tables", "out", "cp"))
+    arrived = None
+    for part in (first, second):
+        part.write.mode("append").parquet(os.path.join(source, "museum_hours.parquet"))
+        arrived = part if arrived is None else arrived.union(part)
+        main(["stream", "museum_hours", source, target, checkpoint])
+        got, expected = spark.read.parquet(table_path(latest_run(spark, target), "museum_hours")), cleanup.clean_hours(arrived)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
