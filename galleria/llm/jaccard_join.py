@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from galleria.llm.batches import slices, texts
 from galleria.llm.components import components
 from galleria.llm.tables import broadcast_if_small, stored
-from galleria.llm.words import _mixed, runs, word_hashes
+from galleria.llm.words import mixed, runs, word_hashes
 
 #: Counters for the frequency of word runs; several runs share one.
 CELLS = 1 << 22
@@ -106,7 +106,7 @@ def _keys(members: np.ndarray, ordered: np.ndarray, boundary: int, percent: int)
     if size <= boundary:
         for length in subset_sizes(size, percent):
             chosen = np.array(list(combinations(range(size), length)))
-            keys.append(_mixed(members[chosen].sum(axis=1, dtype=np.uint64) + np.uint64(length)))
+            keys.append(mixed(members[chosen].sum(axis=1, dtype=np.uint64) + np.uint64(length)))
     if size >= required(boundary + 1, percent):
         keys.append(ordered[: size - required(size, percent) + 1])
     return np.concatenate(keys)
@@ -117,7 +117,7 @@ def _node(members: np.ndarray, level: np.ndarray) -> int:
 
     So the largest node of a list has the most widespread members.
     """
-    name = int(_mixed(members.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(members)))[0]) >> 8
+    name = int(mixed(members.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(members)))[0]) >> 8
     return int(127 * np.count_nonzero(level >= 128) // len(members)) << 56 | name
 
 

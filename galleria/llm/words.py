@@ -21,7 +21,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 _forward, _backward = _powers(_BASE, 1 << 16), _powers(_BASE_INVERSE, 1 << 16)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads differences in any bit over all bits."""
     values = (values ^ values >> np.uint64(32)) * _SEED
     return values ^ values >> np.uint64(29)
 
@@ -41,7 +42,7 @@ def word_hashes(text: str) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     folded = data + ((data >= 65) & (data <= 90)) * np.uint8(32) + np.uint64(1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(folded * _forward[: len(data)], dtype=np.uint64)))
-    return _mixed((sums[ends] - sums[starts]) * _backward[starts])
+    return mixed((sums[ends] - sums[starts]) * _backward[starts])
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -53,4 +54,4 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
     total = np.full(count, length, np.uint64)
     for k in range(length):
         total = total * np.uint64(_BASE) + words[k : k + count]
-    return _mixed(total)
+    return mixed(total)
