@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -25,9 +26,10 @@ from pyspark.sql import SparkSession
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _INSIDE = re.compile(rf"(?<=[{_LETTER}])(?=[,.\n])|(?<=\S\n)(?=[{_LETTER}])")
+_WORD = re.compile(f" ?[{_LETTER}]+")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
-#: Parts that one task remembers; the memory is emptied beyond that.
+#: Parts that a task remembers as recent; as many older ones stay until the next time it is full.
 REMEMBERED = 1_000_000
 
 
@@ -57,11 +59,13 @@ def splits_into_words(config: str) -> bool:
 class _Words(dict):
     """Value of a space and the word; None where the word alone does not tell it (more white space)."""
 
-    def __init__(self, measure: Callable[[str], bytes]):
+    def __init__(self, measure: Callable[[str], bytes], older: dict | None = None):
         super().__init__()
-        self.measure, self.parts = measure, {}
+        self.measure, self.parts, self.older = measure, {}, older or {}
 
     def part(self, text: str) -> bytes:
+        if text[0] == " " and _WORD.fullmatch(text):
+            return self[text[1:]]
         value = self.parts.get(text)
         if value is None:
             value = self.parts[text] = self.measure(text)
@@ -72,7 +76,10 @@ class _Words(dict):
         return self.measure(text) if len(parts) == 1 else b"".join(map(self.part, parts))
 
     def __missing__(self, word: str) -> bytes | None:
-        self[word] = value = None if not word or word[-1].isspace() else self.cut(" " + word)
+        value = self.older.get(word)
+        if value is None and word and not word[-1].isspace():
+            value = self.measure(" " + word) if word.isalpha() else self.cut(" " + word)
+        self[word] = value
         return value
 
 
@@ -86,7 +93,7 @@ class TextMeasure:
         if not self.by_word:
             return self.measure(text)
         if len(self.words) + len(self.words.parts) > REMEMBERED:
-            self.words = _Words(self.measure)
+            self.words = _Words(self.measure, dict(self.words))
         first, *rest = text.split(" ")
         values = [self.words[word] for word in rest]
         if None in values or first[-1:].isspace():
@@ -99,7 +106,36 @@ _encoders: dict[tuple[int, str], TextMeasure] = {}
 
 def id_encoder(config: str) -> TextMeasure:
     """Whole texts to their ids as little-endian unsigned 32-bit integers, kept for later tasks of this worker."""
-    return _kept(config, "ids", lambda tokenizer: lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+
+    def measure(encode):
+        def ids(text: str) -> bytes:
+            found = encode(text)
+            return struct.pack(f"<{len(found)}I", *found)
+
+        return ids
+
+    return _kept(config, "ids", measure)
+
+
+def _encode(tokenizer) -> Callable[[str], list[int]]:
+    """The tokenizer's ids of a short text, by its own steps but without the offsets that ``encode`` adds.
+
+    A single word of Latin letters needs no splitting; what normalization and the
+    byte alphabet make of each letter is looked up.
+    """
+    special = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    letters = {code: "".join(part for part, _ in split(normalize(chr(code)))) for code in range(256) if _WORD.fullmatch(f"{chr(code)}a")}
+
+    def encode(text: str) -> list[int]:
+        if _WORD.fullmatch(text):
+            return [token.id for token in merge(text.translate(letters))]
+        if special.search(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return [token.id for word, _ in split(normalize(text)) for token in merge(word)]
+
+    return encode
 
 
 def _kept(config: str, kind: str, measure: Callable) -> TextMeasure:
@@ -111,7 +147,9 @@ def _kept(config: str, kind: str, measure: Callable) -> TextMeasure:
         tokenizer = Tokenizer.from_str(config)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _encoders[key] = TextMeasure(measure(tokenizer), splits_into_words(config))
+        by_word = splits_into_words(config)
+        encode = _encode(tokenizer) if by_word else lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        _encoders[key] = TextMeasure(measure(encode), by_word)
     return _encoders[key]
 
 
@@ -123,13 +161,13 @@ def step_encoder(config: str) -> TextMeasure:
     Counts of prefixes are remembered, so words with a common beginning share them.
     """
 
-    def measure(tokenizer):
+    def measure(encode):
         counts: dict[str, int] = {"": 0}
 
         def count(prefix: str) -> int:
             known = counts.get(prefix)
             if known is None:
-                known = counts[prefix] = len(tokenizer.encode(prefix, add_special_tokens=False).ids)
+                known = counts[prefix] = len(encode(prefix))
             return known
 
         def steps(part: str) -> bytes:
