@@ -101,4 +101,7 @@ def apply_quality_rules(
         measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(*[found[name].alias(name) for name in measures], failed.alias("base_failed"), (~failed & ~lost).alias("kept"), found["clean_text"].alias("clean_text"))
 
-    return documents.withColumn(result_column, let(let(words_of(text), lambda words: let(lines, lambda written: judged(words, written))), decided))
+    quality = let(let(words_of(text), lambda words: let(lines, lambda written: judged(words, written))), decided)
+    # As a generated row, the result is not computed again for a filter on it.
+    others = [F.col(f"`{name}`") for name in documents.columns if name != result_column]
+    return documents.select(*others, F.explode_outer(F.array(quality)).alias(result_column))
