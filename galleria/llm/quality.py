@@ -14,9 +14,12 @@ MARKS = SYMBOLS + "!{}[]=_~^\\/+@"
 #: Three or more entries between separators are a menu.
 NAVIGATION = r"(\s[|›»>·•]\s.*){2}|[|›»>·•]\s*$"
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|copyright|©|privacy policy|cookie policy|accept cookies"
-    r"|terms of (use|service)|enable javascript|click here|sign up|log in|subscribe"
+    r"(?i)©|(?<!\p{L})(all rights reserved|licensed under|copyright|privacy policy|cookie policy|accept cookies"
+    r"|terms of (use|service)|enable javascript|click here|sign up|log in|subscribe)(?!\p{L})"
 )
+#: A line with boilerplate is junk if it has at most so many words, or if the phrases make up this percentage of it.
+BOILERPLATE_WORDS = 15
+BOILERPLATE_PERCENT = 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,10 +58,16 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: let(F.sort_array(runs(hashes)), lambda ordered: let(repeated(ordered), covered)))
 
 
+def is_boilerplate(line: Column) -> Column:
+    """Whether boilerplate phrases make up much of a line; a paragraph that mentions one is none."""
+    phrases = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    return line.rlike(BOILERPLATE) & ((F.size(words_of(line)) <= BOILERPLATE_WORDS) | (100 * phrases >= BOILERPLATE_PERCENT * F.length(line)))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is junk by its punctuation, a menu or boilerplate; lines without text never are."""
     punctuation = 10 * count_characters(line, MARKS) > F.length(line)
-    return punctuation | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    return punctuation | line.rlike(NAVIGATION) | is_boilerplate(line)
 
 
 def apply_quality_rules(

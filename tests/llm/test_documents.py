@@ -168,6 +168,13 @@ def test_quality_rules_remove_lines_and_reject_junk(spark):
     assert not second.quality.kept and not second.quality.base_failed
 
 
+def test_paragraphs_stay_that_mention_boilerplate(spark):
+    paragraph = prose(random.Random(7), 80, 5000)
+    texts = [f"In short, copyright {paragraph}", f"{paragraph}\nThe blog in question.", f"{paragraph}\nAll rights reserved.", f"{paragraph}\n© 2024 Example"]
+    rows = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.quality.clean_text for r in rows] == [*texts[:2], paragraph, paragraph] and all(r.quality.kept for r in rows)
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, odd_dir, table_set):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
