@@ -11,8 +11,13 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 #: Characters that prose uses sparingly: more than one in ten marks a line as junk.
 MARKS = SYMBOLS + "!{}[]=_~^\\/+@"
-#: Three or more entries between separators are a menu.
+#: Separators between the entries of a menu, or at its end.
+SEPARATOR = r"\s[|›»>·•](?=\s)|[|›»>·•]\s*$"
 NAVIGATION = r"(\s[|›»>·•]\s.*){2}|[|›»>·•]\s*$"
+#: Quotations in « » and » », and marks that close a quotation begun on an earlier line.
+QUOTATION = r"«[^«»]*»|‹[^‹›]*›|(?<!\S)»(?=[^\s\xA0\u202F])[^«»]*(?<=[^\s\xA0\u202F])»|(?<=[^.][.!?,][\s\xA0\u202F]?)[»›]"
+#: Mean length up to which the entries of a line are those of a menu.
+ENTRY_LENGTH = 30
 BOILERPLATE = (
     r"(?i)©|(?<!\p{L})(all rights reserved|licensed under|copyright|privacy policy|cookie policy|accept cookies"
     r"|terms of (use|service)|enable javascript|click here|sign up|log in|subscribe)(?!\p{L})"
@@ -58,6 +63,12 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: let(F.sort_array(runs(hashes)), lambda ordered: let(repeated(ordered), covered)))
 
 
+def is_menu(line: Column) -> Column:
+    """Whether separators cut a line into short entries; quotation marks around words are none."""
+    plain = F.regexp_replace(F.regexp_replace(line, QUOTATION, ""), QUOTATION, "")  # again for quotations that held others
+    return line.rlike(NAVIGATION) & plain.rlike(NAVIGATION) & (F.length(line) <= ENTRY_LENGTH * (F.regexp_count(plain, F.lit(SEPARATOR)) + 1))
+
+
 def is_boilerplate(line: Column) -> Column:
     """Whether boilerplate phrases make up much of a line; a paragraph that mentions one is none."""
     phrases = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
@@ -67,7 +78,7 @@ def is_boilerplate(line: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is junk by its punctuation, a menu or boilerplate; lines without text never are."""
     punctuation = 10 * count_characters(line, MARKS) > F.length(line)
-    return punctuation | line.rlike(NAVIGATION) | is_boilerplate(line)
+    return punctuation | is_menu(line) | is_boilerplate(line)
 
 
 def apply_quality_rules(

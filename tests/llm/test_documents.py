@@ -16,7 +16,7 @@ from galleria.llm.components import components
 from galleria.llm.decontamination import BenchmarkIndex, THRESHOLD, find_leaks
 from galleria.llm.jaccard_join import near_copies, subset_sizes
 from galleria.llm.language import identify_language, is_held_out, learn_profiles
-from galleria.llm.quality import apply_quality_rules
+from galleria.llm.quality import apply_quality_rules, line_fails
 from galleria.llm.sharding import assign_shards, cuts, number_slots, oversized
 from galleria.llm.tables import stored
 from galleria.llm.words import runs, word_hashes
@@ -175,6 +175,13 @@ def test_paragraphs_stay_that_mention_boilerplate(spark):
     assert [r.quality.clean_text for r in rows] == [*texts[:2], paragraph, paragraph] and all(r.quality.kept for r in rows)
 
 
+def test_quotation_marks_are_no_menu(spark):
+    prose_lines = ["Il répondit « oui » et puis « non » sans hésiter.", "Elle cria : « Viens ! »", "Je pars. »", "« Il a dit « oui » hier »", "»Kyllä», hän sanoi, »ja ei»"]
+    menus = ["Home » Products » Shoes", "Read more »", "Home | About | Contact |", "Next ›"]
+    rows = spark.createDataFrame([(line,) for line in prose_lines + menus], "line string")
+    assert {r.line for r in rows.where(line_fails(F.col("line"))).collect()} == set(menus)
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, odd_dir, table_set):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
