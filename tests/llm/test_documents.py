@@ -182,6 +182,18 @@ def test_quotation_marks_are_no_menu(spark):
     assert {r.line for r in rows.where(line_fails(F.col("line"))).collect()} == set(menus)
 
 
+def test_languages_without_a_profile_are_dropped(spark, medium_dir):
+    draw = random.Random(8)
+    documents = spark.read.parquet(os.path.join(medium_dir, "documents.parquet")).where("size(split(text, ' ')) > 50")
+    # Made-up texts: random letters, and words in another script.
+    noise = [" ".join("".join(draw.choice(letters) for _ in range(draw.randint(2, 9))) for _ in range(200)) for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзик")]
+    added = spark.createDataFrame([(None, text, None, "made", len(text)) for text in noise], documents.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, documents.union(added), medium_dir)
+    assert kept.where("source = 'made'").isEmpty() and kept.count() == documents.count()
+    unlabelled = documents.limit(20).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, medium_dir).count() == 20
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, odd_dir, table_set):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
