@@ -66,23 +66,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies.
+    """Keeps one document of each group of near copies: that with the smallest id, or the first stored of several.
 
-    Of rows with equal ids and texts one stays; documents without an id go if
-    their group has one with an id.
+    A document without an id stays only if none in its group has one.
     """
-    groups = stored(near_copies(docs), "groups")
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"), F.col("component_id").alias("original"))
-    return _without_copies(docs, groups, copies)
-
-
-def _without_copies(docs: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
-    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    repeated = stored(groups.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id"), "repeated-ids")
-    dropped = broadcast_if_small(stored(copies.select(F.col("copy").alias("id")).distinct(), "copies"))
-    single = docs.join(dropped, same_id, "left_anti")
-    again = broadcast_if_small(repeated)
-    return single.join(again, same_id, "left_anti").unionByName(single.join(again, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
+    placed = _placed(docs)
+    rows = placed.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", PLACE).alias("row"), "text")
+    copies = near_copies(rows, id_column="row").where("row <> component_id")
+    return _without(placed, copies.select(f"row.{PLACE}"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -194,6 +194,14 @@ def test_languages_without_a_profile_are_dropped(spark, medium_dir):
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, medium_dir).count() == 20
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    draw = random.Random(10)
+    a, b, c, d, e = (prose(draw, 60, 5000) for _ in range(5))
+    rows = [(1, a), (None, f"{a} end"), (None, b), (7, c), (7, f"{a} more"), (8, d), (8, f"{d} end"), (None, e), (None, f"{e} end")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "").collect()
+    assert Counter((r.doc_id, r.text.split()[0]) for r in kept) == Counter((i, t.split()[0]) for i, t in [(1, a), (None, b), (7, c), (8, d), (None, e)])
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_pipeline_keeps_clean_documents(spark, odd_dir, table_set):
     documents = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
