@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from galleria.llm.decontamination import find_leaks
 from galleria.llm.jaccard_join import near_copies
 from galleria.llm.language import identify_language, is_held_out, learn_profiles
+from galleria.llm.mixing import mix_sources, source_targets
 from galleria.llm.packing import pack_documents
 from galleria.llm.quality import apply_quality_rules
 from galleria.llm.sharding import assign_shards, number_slots
+from galleria.llm.tables import broadcast_if_small, stored, totals_before
 from galleria.llm.token_counts import prefix_token_counts
 from galleria.llm.token_files import read_token_files, write_token_files
 from galleria.llm.tokens import tokenizer_file
@@ -89,3 +91,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = apply_quality_rules(spark.read.parquet(f"{folder}/documents.parquet"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *[f"quality.{name}" for name in measures])
+
+
+def document_mix(spark: SparkSession, folder: str, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """How many words of every document a mix takes in which the sources, in order of their names, have these weights in turn."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")), "document-sizes")
+    names = totals_before(sized.select("source", F.col("source").isNull().alias("missing")).distinct(), ["missing", "source"], F.lit(1), "place")
+    targets = source_targets(sized, names.select("source", F.get(F.array(*map(F.lit, weights)), F.col("place") % len(weights)).alias("weight")))
+    taken = mix_sources(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    sources = broadcast_if_small(targets.withColumnRenamed("source", "of_source"))
+    found = sized.join(taken, "row", "left").join(sources, F.col("source").eqNullSafe(F.col("of_source")))
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galleria.workspace import fresh_folder
+
 #: (host, path, verdict): holds for the host and its subdomains, for URL paths that start with ``path``.
 Rule = tuple[str, str, str]
 
@@ -41,7 +43,9 @@ def train_url_model(labelled: DataFrame, *, url_column: str = "url", label_colum
 
     ``labelled`` is a small table of URLs with 1 for those to block and 0 for the
     others; rows without a label are left out, repeated rows weigh more.  The
-    model has a fixed size of 2 * 2**bits weights.
+    model has a fixed size of 2 * 2**bits weights.  It is saved and loaded again,
+    because a model that was just fitted refers to its training session and cannot
+    always be sent to tasks.
     """
     rows = _parts(labelled.select(F.col(f"`{url_column}`").alias("url"), F.col(f"`{label_column}`").cast("double").alias("label")).dropna(subset=["label"]))
     stages = [
@@ -50,7 +54,9 @@ def train_url_model(labelled: DataFrame, *, url_column: str = "url", label_colum
         VectorAssembler(inputCols=["host_text_counts", "path_text_counts"], outputCol="features"),
         LogisticRegression(regParam=penalty, standardization=False, maxIter=iterations),
     ]
-    return Pipeline(stages=stages).fit(rows.coalesce(1))
+    path = fresh_folder(labelled.sparkSession, "url-model")
+    Pipeline(stages=stages).fit(rows.coalesce(1)).save(path)
+    return PipelineModel.load(path)
 
 
 def _parts(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from galleria.llm.seekable import Archive, archive, read_archives
 from galleria.llm.url_filter import judge_urls, train_url_model
@@ -52,3 +54,13 @@ def test_rules_come_before_the_model(spark):
     ]
     assert [r.rule for r in rows] == [None, None, "example.org/es/", "org/", None, None, None, None, None]
     assert [r.verdict for r in rows[:4]] == ["block", "allow", "block", "allow"] and all(r.verdict in ("allow", "block") for r in rows)
+
+
+def test_verdicts_after_a_job_with_observed_counts(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    # Made-up labelled sites.
+    model = train_url_model(spark.createDataFrame([("http://bad.test/", 1), ("http://fine.test/", 0)], "url string, blocked int"))
+    pages = spark.createDataFrame([(1, "http://bad.test/"), (1, "http://bad.test/"), (2, "http://fine.test/")], "page_id long, url string").withColumn("rule", F.lit("x")).withColumn("host", F.lit("y"))
+    assert [r.verdict for r in judge_urls(pages, model).orderBy("page_id").collect()] == ["block", "block", "allow"]
+    assert judge_urls(pages.limit(0), model).count() == 0
