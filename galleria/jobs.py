@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galleria.catalogue import Catalogue
-from galleria.plans import artists, cleanup, hours, museums, prices, report, styles, subjects
+from galleria.plans import artists, cleanup, hours, labels, museums, prices, records, report, styles, subjects
 from galleria.plans.cleanup import over_clean
 from galleria.workspace import fresh_folder
 
@@ -350,6 +350,12 @@ def museum_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     return prices.museum_price_summary(cat)
 
 
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Asking prices far outside what is usual for their canvas size."""
+    cat = Catalogue.read(spark, folder)
+    return prices.price_outliers(cat)
+
+
 def works_without_price(spark: SparkSession, folder: str) -> DataFrame:
     """Clean works with no price row."""
     cat = Catalogue.read(spark, folder)
@@ -377,6 +383,16 @@ def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.catalogue_report(spark, folder, fresh_folder(spark, "catalogue_report"))
 
 
+def standardise_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a label with its standard; the standardised tables are written."""
+    return labels.write_standard_catalogue(spark, Catalogue.read(spark, folder), fresh_folder(spark, "standardise_labels"))
+
+
+def work_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested record per work, written as JSON lines and read back."""
+    return records.write_work_records(Catalogue.read(spark, folder), f"{fresh_folder(spark, 'work_records')}/work_records.json")
+
+
 def priced_works_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Displayed priced works with artist, museum and canvas, written as a table."""
     target = fresh_folder(spark, "priced_works_enriched")

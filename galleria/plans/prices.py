@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galleria.catalogue import Catalogue
@@ -209,6 +209,28 @@ def works_without_price(cat: Catalogue) -> DataFrame:
     return unmatched(cat.clean.works, cat.product_size, "work_id").select("work_id", "name")
 
 
+def price_outliers(cat: Catalogue) -> DataFrame:
+    """Clean asking prices far outside the usual range of their canvas size.
+
+    The usual range of a size reaches from its lower to its upper quartile, widened
+    by one and a half times their distance at both ends; prices on its ends are
+    usual.  Quartiles are prices that occur, read off the size's histogram of
+    prices, so no task sorts the rows of a common size.  Limits are compared doubled,
+    in exact decimals.
+    """
+    priced = cat.clean.product_size.where(F.col("sale_price").isNotNull()).select("size_id", "work_id", "sale_price")
+    histogram = priced.groupBy("size_id", "sale_price").agg(F.count(F.lit(1)).alias("__rows"))
+    size = Window.partitionBy("size_id")
+    histogram = histogram.withColumn("__upto", F.sum("__rows").over(size.orderBy("sale_price"))).withColumn("__all", F.sum("__rows").over(size))
+    quartiles = histogram.groupBy(F.col("size_id").alias("__size")).agg(
+        *[F.min(F.when(4 * F.col("__upto") >= quarters * F.col("__all"), F.col("sale_price"))).alias(name) for name, quarters in (("q1", 1), ("q3", 3))]
+    )
+    low = 2 * F.col("sale_price") < 5 * F.col("q1") - 3 * F.col("q3")
+    high = 2 * F.col("sale_price") > 5 * F.col("q3") - 3 * F.col("q1")
+    judged = priced.join(quartiles, F.col("size_id").eqNullSafe(F.col("__size"))).withColumn("side", F.when(low, "low").when(high, "high"))
+    return judged.where(F.col("side").isNotNull()).select("size_id", "work_id", "sale_price", "q1", "q3", "side")
+
+
 ABOVE_REGULAR_COUNT_SQL = """
 SELECT count(work_id)::BIGINT AS no_of_paintings FROM product_size WHERE sale_price > regular_price
 """
@@ -260,3 +282,13 @@ WORKS_WITHOUT_PRICE_SQL = over_clean("""
 SELECT w.work_id, w.name FROM clean_works w
 WHERE NOT EXISTS (SELECT 1 FROM clean_product_size p WHERE p.work_id = w.work_id)
 """)
+
+PRICE_OUTLIERS_SQL = over_clean("""
+SELECT p.size_id, p.work_id, p.sale_price, q.q1, q.q3, CASE WHEN p.sale_price < q.q1 THEN 'low' ELSE 'high' END AS side
+FROM clean_product_size p JOIN (
+  SELECT size_id, min(sale_price) FILTER (4 * place >= n) AS q1, min(sale_price) FILTER (4 * place >= 3 * n) AS q3
+  FROM (SELECT size_id, sale_price, row_number() OVER (PARTITION BY size_id ORDER BY sale_price) AS place, count(*) OVER (PARTITION BY size_id) AS n
+        FROM clean_product_size WHERE sale_price IS NOT NULL)
+  GROUP BY size_id) q ON p.size_id IS NOT DISTINCT FROM q.size_id
+WHERE p.sale_price < q.q1 - 1.5 * (q.q3 - q.q1) OR p.sale_price > q.q3 + 1.5 * (q.q3 - q.q1)
+""")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from galleria import jobs
-from galleria.plans import artists, cleanup, hours, museums, prices, report, styles, subjects
+from galleria.plans import artists, cleanup, hours, labels, museums, prices, report, styles, subjects
 from galleria.streaming import clean as stream_clean
 from galleria.streaming import jobs as stream_jobs
 
-MODULES = (cleanup, museums, artists, styles, subjects, hours, prices, report, stream_clean, jobs)
+MODULES = (cleanup, museums, artists, styles, subjects, hours, prices, labels, report, stream_clean, jobs)
 HELPERS = {"CLEAN_TABLES_SQL"}
 
 

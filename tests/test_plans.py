@@ -28,7 +28,7 @@ QUERIES = [
     if callable(value) and getattr(value, "__module__", "") == jobs.__name__ and not name.startswith("_")
 ]
 WRITERS = {"load_catalogue", "clean_catalogue", "catalogue_report", "priced_works_enriched",
-           "quarantined_hours", "jdbc_table_copy"}
+           "quarantined_hours", "jdbc_table_copy", "standardise_labels", "work_records"}
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITERS))
@@ -75,3 +75,9 @@ def test_only_counts_are_shuffled_on_style(spark, small_dir):
     for number, line in enumerate(lines):
         if "hashpartitioning(style" in line:
             assert "HashAggregate" in " ".join(lines[number + 1 : number + 4])
+
+
+def test_price_outliers_find_quartiles_on_a_histogram(spark, small_dir):
+    text = plan(jobs.price_outliers(spark, small_dir))
+    window = text[text.index("+- Window [sum(__rows"):]
+    assert window.index("HashAggregate(keys=[size_id") < window.index("FileScan")
