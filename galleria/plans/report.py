@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from galleria.catalogue import Catalogue
 from galleria.plans import artists, cleanup, hours, museums, prices, styles, subjects
-from galleria.schemas import TABLE_NAMES
+from galleria.schemas import SCHEMAS, TABLE_NAMES
 from galleria.sources.files import latest_run, publish, read_catalogue, run_counts
 
 
@@ -45,6 +47,40 @@ def load_catalogue(
     return run_counts(spark, target, folder)
 
 
+#: CSV as databases export it: line breaks may stand in quotes, an empty field is null and a quoted one is empty text.
+#: The reader takes only what equals ``nullValue`` for null, and puts that into empty fields itself.
+TEXT_EXPORT = {"multiLine": "true", "nullValue": "\0null\0"}
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """What each column of a table holds, found in one pass.
+
+    Per column: ``rows`` of the table, ``filled`` (not null), ``characters`` of a text
+    column in total, and the ``lowest`` and ``highest`` value as text; numbers are
+    compared by size and texts by code point.
+    """
+    measures = []
+    for field in table.schema.fields:
+        value = F.col(f"`{field.name}`")
+        characters = F.coalesce(F.sum(F.length(value).cast("long")), F.lit(0).cast("long")) if isinstance(field.dataType, T.StringType) else F.lit(None).cast("long")
+        bounds = [bound(value).cast("string").alias(label) for label, bound in (("lowest", F.min), ("highest", F.max))]
+        measures.append(F.struct(F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(value).alias("filled"), characters.alias("characters"), *bounds))
+    return table.agg(F.array(*measures).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+
+def load_text_exports(spark: SparkSession, source: str, target: str, fmt: str = "csv", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Load text exports as typed tables below ``target`` and report what each declared column holds.
+
+    Every value is kept or the load fails: a number that doesn't fit its column's type,
+    a missing column and files with different headers are errors.  A failed load
+    publishes nothing.  CSV options default to ``TEXT_EXPORT``.
+    """
+    load_catalogue(spark, source, target, fmt, TEXT_EXPORT if options is None and fmt == "csv" else options)
+    loaded = Catalogue.read(spark, latest_run(spark, target))
+    profiles = [column_profile(loaded[name].select(SCHEMAS[name].names), name) for name in TABLE_NAMES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def clean_catalogue(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Build, write and publish the clean snapshot of the tables in ``source``."""
     return cleanup.write_clean_catalogue(spark, read_catalogue(spark, source, fmt), target)

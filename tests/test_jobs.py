@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup, report
-from galleria.schemas import TABLE_NAMES
+from galleria.schemas import SCHEMAS, TABLE_NAMES
 from galleria.sources.files import MissingColumns, latest_run, manifest, read_table, table_path, write_table
 
 
@@ -197,3 +197,22 @@ def test_previewed_rows_are_rows_of_their_tables(spark, small_dir):
         shown = [json.loads(r.row) for r in preview if r.table_name == name]
         for row in shown:
             assert row in stored
+
+
+def test_text_exports_tell_null_from_empty_text(spark, scratch):
+    # Made-up sizes; the other tables are empty.
+    sizes = '10,1,,""\n9,,,\n8,2,3,"two\nlines"\n'
+    for name in TABLE_NAMES:
+        _csv(scratch, name, ",".join(SCHEMAS[name].names) + "\n" + (sizes if name == "canvas_size" else ""))
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in report.load_text_exports(spark, scratch, f"{scratch}/loaded").collect()}
+    assert found["canvas_size", "label"] == (3, 2, 9, "", "two\nlines") and found["canvas_size", "size_id"] == (3, 3, None, "8", "10")
+    assert found["artist", "full_name"] == (0, 0, 0, None, None) and len(found) == sum(len(SCHEMAS[name]) for name in TABLE_NAMES)
+
+
+def test_failed_load_publishes_nothing(spark, scratch):
+    for name in TABLE_NAMES:
+        _csv(scratch, name, ",".join(SCHEMAS[name].names) + "\n" + ("1,2,10.129,5\n" if name == "product_size" else ""))
+    with pytest.raises(Exception, match="not a"):
+        report.load_text_exports(spark, scratch, f"{scratch}/loaded")
+    with pytest.raises(Exception):
+        latest_run(spark, f"{scratch}/loaded")
