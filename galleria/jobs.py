@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galleria.catalogue import Catalogue
-from galleria.plans import artists, cleanup, hours, labels, museums, prices, records, report, styles, subjects
+from galleria.plans import artists, cleanup, hours, labels, museums, prices, records, report, styles, subjects, upkeep
 from galleria.plans.cleanup import over_clean
 from galleria.workspace import fresh_folder
 
@@ -388,6 +388,11 @@ def standardise_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.write_standard_catalogue(spark, Catalogue.read(spark, folder), fresh_folder(spark, "standardise_labels"))
 
 
+def arrange_by_work(spark: SparkSession, folder: str, parts: int = 32) -> DataFrame:
+    """Clean works, prices, tags and images stored in matching parts by work; rows per part."""
+    return upkeep.arrange_by_work(spark, Catalogue.read(spark, folder), fresh_folder(spark, "arrange_by_work"), parts)
+
+
 def work_records(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per work, written as JSON lines and read back."""
     return records.write_work_records(Catalogue.read(spark, folder), f"{fresh_folder(spark, 'work_records')}/work_records.json")

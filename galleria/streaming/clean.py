@@ -1,4 +1,4 @@
-"""Streaming cleanup: append each new key once, count distinct tags.
+"""Streaming cleanup: append each new key once, count distinct tags, correct opening hours.
 
 Arriving files are read with the declared schema.  De-duplication keeps every
 key it has seen in the state store, so a copy arriving in a later batch, or
@@ -11,19 +11,24 @@ with the RocksDB state store provider
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from heapq import nsmallest
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from galleria.operators.cleaning import COUNT, drop_counted_copy_at
-from galleria.plans.cleanup import HOURS_KEYS, HOURS_ORDER, over_clean
+from galleria.operators.cleaning import COUNT
+from galleria.operators.multiplicity import repeat_rows
+from galleria.plans.cleanup import HOURS_KEYS, over_clean
 from galleria.schemas import SCHEMAS
 from galleria.sources.files import latest_run, publish, table_path
 
 COUNTS_TABLE = "subject_counts"
 HOURS_TABLE = "museum_hours"
+HOURS_COLUMNS = SCHEMAS[HOURS_TABLE].names
 
 
 def arriving_files(
@@ -106,6 +111,29 @@ def subject_count_stream(
     return writer.start()
 
 
+def _copy_place(copy: tuple[str | None, str | None]) -> tuple:
+    """Sort key of (open, close) in copy order: text by code point, nulls after values."""
+    return tuple((text is None, text or "") for text in copy)
+
+
+def _hours_changes(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one museum and day that a batch adds to the clean table (``copies`` 1) or takes away (-1).
+
+    The state is the first two copies so far.  All rows that arrive are added; then
+    the second copy is taken away, and the former second copy comes back.
+    """
+    lowest = [state.get[place : place + 2] for place in range(0, 2 * state.get[4], 2)] if state.exists else []
+    former = lowest[1:]
+    for rows in arrived:
+        rows = rows[HOURS_COLUMNS].astype(object).where(rows[HOURS_COLUMNS].notna(), None)
+        lowest = nsmallest(2, [*lowest, *zip(rows["open"], rows["close"])], key=_copy_place)
+        yield rows.assign(copies=1)
+    second = lowest[1:]
+    state.update((*lowest[0], *(second[0] if second else (None, None)), len(lowest)))
+    if second != former:
+        yield pd.DataFrame([(*key, *copy, copies) for found, copies in ((former, 1), (second, -1)) for copy in found], columns=[*HOURS_COLUMNS, "copies"])
+
+
 def clean_hours_stream(
     spark: SparkSession,
     source: str,
@@ -116,21 +144,32 @@ def clean_hours_stream(
     once: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a stream that keeps clean opening hours current.
-
-    State holds the number of each distinct row.  After every batch the hours
-    without the second copy of each museum and day are published below ``target``
-    as a new run of ``museum_hours``, so a late copy can bring a removed row back
-    and remove another.
+    """Start a stream that keeps clean opening hours current in the change log ``target``.
+
+    State holds the first two copies of each museum and day, whatever the number of
+    its rows.  A batch appends its own rows and a correction for each day whose
+    second copy is now another one, so its work follows its own size; a late copy
+    can bring a removed row back and remove another.  Read the table with
+    ``current_hours``.  The state is kept by a Python function, which needs pandas
+    and pyarrow on the executors.
     """
-    counts = arriving_files(spark, source, HOURS_TABLE, glob, files_per_batch).groupBy(*SCHEMAS[HOURS_TABLE].names).agg(F.count(F.lit(1)).alias(COUNT))
+    # Ids travel as text: pandas would turn a column of numbers and nulls into floats.
+    rows = arriving_files(spark, source, HOURS_TABLE, glob, files_per_batch).withColumn("museum_id", F.col("museum_id").cast("string"))
+    changes = rows.groupBy(*HOURS_KEYS).applyInPandasWithState(
+        _hours_changes,
+        outputStructType="museum_id string, day string, open string, close string, copies long",
+        stateStructType="open_1 string, close_1 string, open_2 string, close_2 string, known int",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    writer = changes.withColumn("museum_id", F.col("museum_id").cast("long")).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)).start(target)
 
-    def publish_batch(batch: DataFrame, epoch: int) -> None:
-        clean = drop_counted_copy_at(batch, HOURS_KEYS, 2, HOURS_ORDER)
-        publish(batch.sparkSession, {HOURS_TABLE: clean}, target, tag=f"batch {epoch}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)).start()
+def current_hours(spark: SparkSession, target: str) -> DataFrame:
+    """The clean opening hours after the latest batch of ``clean_hours_stream``."""
+    changes = spark.read.schema("museum_id long, day string, open string, close string, copies long").parquet(target)
+    return repeat_rows(changes.groupBy(*HOURS_COLUMNS).agg(F.sum("copies").alias(COUNT)), COUNT)
 
 
 def latest_subject_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galleria.streaming.clean import HOURS_TABLE, clean_hours_stream, clean_stream, latest_subject_counts, subject_count_stream
-from galleria.sources.files import latest_run, table_path
+from galleria.streaming.clean import HOURS_TABLE, clean_hours_stream, clean_stream, current_hours, latest_subject_counts, subject_count_stream
 from galleria.workspace import fresh_folder
 
 
@@ -46,13 +45,13 @@ def stream_clean_hours(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_folder(spark, "stream_clean_hours")
     target = f"{base}/hours"
     clean_hours_stream(spark, folder, target, f"{base}/checkpoint", glob=f"{HOURS_TABLE}*.parquet").awaitTermination()
-    return spark.read.parquet(table_path(latest_run(spark, target), HOURS_TABLE))
+    return current_hours(spark, target)
 
 
 # Key columns of the tables that ``run_stream`` appends to.
 APPENDED = {"works": ("work_id",), "product_size": ("work_id", "size_id")}
-# Tables that ``run_stream`` publishes anew after each batch.
-PUBLISHED = {"subject": subject_count_stream, HOURS_TABLE: clean_hours_stream}
+# Tables that ``run_stream`` keeps in a form of their own: published counts and a change log.
+KEPT = {"subject": subject_count_stream, HOURS_TABLE: clean_hours_stream}
 
 
 def run_stream(spark: SparkSession, table: str, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
@@ -64,5 +63,5 @@ def run_stream(spark: SparkSession, table: str, source: str, target: str, checkp
     if table in APPENDED:
         query = clean_stream(spark, source, table, APPENDED[table], target, checkpoint, **options)
     else:
-        query = PUBLISHED[table](spark, source, target, checkpoint, **options)
+        query = KEPT[table](spark, source, target, checkpoint, **options)
     query.awaitTermination()

@@ -6,6 +6,7 @@ import json
 import os
 import unicodedata
 from collections import defaultdict
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from galleria.plans.cleanup import DEDUPE_KEYS
 from galleria.plans.labels import composed, label_spellings, standard_tables, write_standard_catalogue
 from galleria.plans.prices import price_outliers
 from galleria.plans.records import write_work_records
+from galleria.plans.upkeep import BY_WORK, arrange_by_work, open_by_work, read_snapshot, refresh_snapshot
 from galleria.schemas import TABLE_NAMES
 from galleria.sources.files import latest_run
 from tests.builders import catalogue, rows
@@ -134,3 +136,38 @@ def test_record_of_a_work_with_very_many_tags(spark, scratch):
     assert (found[2].subjects, found[2].prices, found[2].artist, found[2].museum, found[2].image_url) == ([], [], None, None, None)
     lines = [line for part in os.listdir(f"{scratch}/records.json") if part.startswith("part-") for line in open(f"{scratch}/records.json/{part}", encoding="utf-8")]
     assert sorted(json.loads(line)["work_id"] for line in lines) == [1, 2]
+
+
+def test_tables_arranged_by_work_join_without_a_shuffle(spark, odd_dir, scratch):
+    clean = Catalogue.read(spark, odd_dir).clean
+    sizes = arrange_by_work(spark, clean, scratch, parts=8).orderBy("part").collect()
+    tables = open_by_work(spark, scratch, parts=8)
+    for name, column in BY_WORK.items():
+        assert same_rows(tables[name], clean[name]) and sum(r[column] for r in sizes) == clean[name].count()
+        for r in sizes:
+            # The number of a file is that of its part.
+            assert tables[name].where(F.col("_metadata.file_name").rlike(f"_0000{r.part}[.]")).count() == r[column]
+    ids = reduce(lambda a, b: a.union(b), [clean[name].select("work_id") for name in BY_WORK]).where("work_id IS NOT NULL").distinct()
+    assert [r.part for r in sizes] == list(range(8)) and sum(r.work_ids for r in sizes) == ids.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = tables["works"].join(tables["product_size"], "work_id").join(tables["subject"], "work_id").groupBy("work_id").count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan and joined.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_arranged_part_may_be_empty(spark, scratch):
+    sizes = arrange_by_work(spark, catalogue(spark, works=[(1, "a")], product_size=[(None, 1, 2, 3), (1, 1, 2, 3)]), scratch, parts=4)
+    found = sizes.collect()
+    assert len(found) == 4 and sum(r.works_rows + r.price_rows for r in found) == 3 and sum(r.work_ids for r in found) == 1
+
+
+def test_snapshot_refresh_follows_the_export(spark, scratch):
+    first = catalogue(spark, works=[(k, "same") for k in range(40)], image_link=[(1, None, "x"), (2, "u")])
+    second = catalogue(spark, works=[(k, "new" if k == 7 else "same") for k in range(40)], image_link=[(1, None, None, "x")])
+    assert {r.table_name: r.rows_added for r in refresh_snapshot(spark, first, scratch, parts=4).collect()}["works"] == 40
+    found = {r.table_name: tuple(r)[1:] for r in refresh_snapshot(spark, second, scratch).collect()}
+    assert found["works"] == (40, 40, 1, 1, 1) and found["artist"] == (0, 0, 0, 0, 0)
+    assert found["image_link"][:4] == (2, 1, 1, 2) and rows(read_snapshot(spark, scratch).image_link) == [(1, None, None, "x")]

@@ -28,7 +28,7 @@ QUERIES = [
     if callable(value) and getattr(value, "__module__", "") == jobs.__name__ and not name.startswith("_")
 ]
 WRITERS = {"load_catalogue", "clean_catalogue", "catalogue_report", "priced_works_enriched",
-           "quarantined_hours", "jdbc_table_copy", "standardise_labels", "work_records"}
+           "quarantined_hours", "jdbc_table_copy", "standardise_labels", "work_records", "arrange_by_work"}
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITERS))

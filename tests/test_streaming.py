@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from galleria.__main__ import main
 from galleria.catalogue import Catalogue
 from galleria.plans import cleanup
-from galleria.sources.files import latest_run, table_path
-from galleria.streaming.clean import clean_stream, latest_subject_counts, subject_count_stream
+from galleria.streaming.clean import clean_stream, current_hours, latest_subject_counts, subject_count_stream
 
 
 def _split(df, folder, inbox, table, parts):
@@ -99,12 +98,26 @@ def test_stream_command_resumes_over_table_folders(spark, odd_dir, scratch):
 
 def test_hours_stream_equals_clean_hours_after_every_batch(spark, odd_dir, scratch):
     hours = Catalogue.read(spark, odd_dir).museum_hours
-    first, second = hours.randomSplit([1.0, 1.0], seed=5)
+    # Made-up ids beyond the precision of floats, nulls, and copies that arrive last but come first.
+    late = "SELECT 9007199254740993L AS museum_id, 'Monday' AS day, {} AS open, {} AS close"
+    parts = [*hours.randomSplit([1.0, 1.0], seed=5), *[spark.sql(late.format(*times)) for times in (("'b'", "'x'"), ("CAST(NULL AS STRING)", "'x'"), ("'a'", "CAST(NULL AS STRING)"), ("'a'", "'z'"))]]
     source, target, checkpoint = (os.path.join(scratch, name) for name in ("tables", "out", "cp"))
     arrived = None
-    for part in (first, second):
+    for part in parts:
         part.write.mode("append").parquet(os.path.join(source, "museum_hours.parquet"))
         arrived = part if arrived is None else arrived.union(part)
         main(["stream", "museum_hours", source, target, checkpoint])
-        got, expected = spark.read.parquet(table_path(latest_run(spark, target), "museum_hours")), cleanup.clean_hours(arrived)
+        got, expected = current_hours(spark, target), cleanup.clean_hours(arrived)
         assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_batch_of_one_museum_writes_only_its_rows(spark, odd_dir, scratch):
+    source, target, checkpoint = (os.path.join(scratch, name) for name in ("tables", "out", "cp"))
+    Catalogue.read(spark, odd_dir).museum_hours.write.parquet(os.path.join(source, "museum_hours.parquet"))
+    main(["stream", "museum_hours", source, target, checkpoint])
+    before = spark.read.parquet(target).count()
+    new = spark.sql("SELECT -5L AS museum_id, 'Monday' AS day, explode(array('c', 'b', 'a')) AS open, 'x' AS close")
+    new.write.mode("append").parquet(os.path.join(source, "museum_hours.parquet"))
+    main(["stream", "museum_hours", source, target, checkpoint])
+    log = spark.read.parquet(target)
+    assert log.count() == before + 4 and log.where("museum_id = -5").groupBy("open").sum("copies").where("`sum(copies)` = 1").count() == 2
