@@ -24,6 +24,8 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import SparkSession
 
+from galleria.llm.prefix_table import PrefixTable
+
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _INSIDE = re.compile(rf"(?<=[{_LETTER}])(?=[,.\n])|(?<=\S\n)(?=[{_LETTER}])")
 _WORD = re.compile(f" ?[{_LETTER}]+")
@@ -31,6 +33,8 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 #: Parts that a task remembers as recent; as many older ones stay until the next time it is full.
 REMEMBERED = 1_000_000
+#: Characters up to which the prefixes of a part are counted one by one.
+SHORT_PART = 24
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -156,12 +160,13 @@ def _kept(config: str, kind: str, measure: Callable) -> TextMeasure:
 def step_encoder(config: str) -> TextMeasure:
     """Whole texts to the change of the token count at each character, as little-endian 16-bit integers.
 
-    The table grows along prefixes: the steps of a part are those of the part
-    without its last character, and one more from the count of the whole part.
-    Counts of prefixes are remembered, so words with a common beginning share them.
+    The counts of a word's prefixes follow from one another (``PrefixTable``).  Short
+    parts of a text are looked up by prefix instead, so words with a common beginning
+    share them.
     """
 
     def measure(encode):
+        table = PrefixTable(config, encode) if splits_into_words(config) else None
         counts: dict[str, int] = {"": 0}
 
         def count(prefix: str) -> int:
@@ -174,7 +179,8 @@ def step_encoder(config: str) -> TextMeasure:
             if len(counts) > REMEMBERED:
                 counts.clear()
                 counts[""] = 0
-            return np.diff([count(part[:end]) for end in range(len(part) + 1)]).astype("<i2").tobytes()
+            found = table.counts(part) if table and len(part) > SHORT_PART else None
+            return np.diff(found or [count(part[:end]) for end in range(len(part) + 1)]).astype("<i2").tobytes()
 
         return steps
 

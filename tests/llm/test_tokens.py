@@ -49,6 +49,23 @@ def test_parts_encode_like_whole_texts(file):
         assert counts == [len(whole.encode(text[: k + 1], add_special_tokens=False).ids) for k in range(len(text))]
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_prefixes_of_long_words_equal_the_library(file):
+    draw = random.Random(2)
+    with open(tokenizer_file(file), encoding="utf-8") as content:
+        config = content.read()
+    whole = Tokenizer.from_str(config)
+    # Letters with and without composing marks, several scripts, encoded data, signs and white space.
+    kinds = ["theandingtion", "\u4e2d\u6587\u5b57\u7b26\u6e2c\u8a66", "\u00e9\u00e0\u00fc\u00f1a\u00dfe", "\uac00\u1102\u1161\u11a8", "o\u0308e\u0301a", "aB9/+xYz01", "!?-_=*#'", " \t", "don't we'll", ["<|endoftext|>", "a", "<|end"]]
+    for _ in range(100):
+        text = "".join(draw.choice(kind) for kind in draw.choices(kinds, k=3) for _ in range(draw.choice([1, 10, 70])))
+        counts = np.cumsum(np.frombuffer(step_encoder(config)(text), "<i2")).tolist()
+        assert counts == [len(whole.encode(text[: k + 1], add_special_tokens=False).ids) for k in range(len(text))]
+    for kind in (*kinds[:2], " \t"):
+        text = "".join(draw.choice(kind) for _ in range(100_000))
+        assert np.frombuffer(step_encoder(config)(text), "<i2").sum(dtype=np.int64) == len(whole.encode(text, add_special_tokens=False).ids)
+
+
 def test_piece_lengths_are_the_binary_form():
     assert piece_lengths(5000, 2048) == [2048, 2048, 512, 256, 128, 8]
     assert all(sum(piece_lengths(n, 8)) == n for n in range(100))
