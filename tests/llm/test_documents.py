@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from galleria.llm import decontamination
 from galleria.llm.components import components
 from galleria.llm.decontamination import BenchmarkIndex, THRESHOLD, find_leaks
 from galleria.llm.jaccard_join import near_copies, subset_sizes
@@ -120,6 +121,40 @@ def test_wand_finds_what_full_scoring_finds():
         assert [u for u, _ in index.search(terms)] == sorted(u for u, s in scores.items() if s >= THRESHOLD)
 
 
+def test_no_passage_is_passed_over_that_reaches_the_threshold(monkeypatch):
+    monkeypatch.setattr(decontamination, "CELLS", 40)
+    draw = random.Random(5)
+    items = [(k, prose(draw, draw.randint(5, 90), 80), None) for k in range(50)]
+    index = BenchmarkIndex(items)
+    for _ in range(60):
+        text = " ".join(draw.choice([prose(draw, draw.randint(0, 60), 90), draw.choice(items)[1]]) for _ in range(draw.randint(1, 4)))
+        words, expected = word_hashes(text), []
+        for start in range(0, len(words), 32):
+            terms = set(words[start : start + 64].tolist())
+            scores = defaultdict(float)
+            for term, posting in index.postings.items():
+                if int(index.terms[term]) in terms:
+                    for unit, impact in zip(posting.units, posting.impacts):
+                        scores[unit] += impact
+            if any(score >= THRESHOLD for score in scores.values()):
+                expected.append(sorted(term for term in index.postings if int(index.terms[term]) in terms))
+        found = index.passages(words) if len(words) else []
+        assert all(terms in found for terms in expected)
+
+
+def test_long_quotations_count_and_parts_of_the_index_agree(spark, monkeypatch):
+    draw = random.Random(6)
+    long, short = prose(draw, 200, 5000), prose(draw, 40, 5000)
+    items = spark.createDataFrame([(1, long), (2, short), (3, prose(draw, 30, 5000))], "item_id long, text string")
+    quoted = " ".join(long.split()[70:140])
+    docs = spark.createDataFrame([(1, f"{prose(draw, 90)} {quoted} {short}"), (2, " ".join(long.split()[70:100])), (3, None)], "doc_id long, text string")
+    whole = find_leaks(docs, items).orderBy("doc_id").collect()
+    assert [[leak.item for leak in r.leaks] for r in whole] == [[1, 2], [], []]
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 300)
+    parts = find_leaks(docs, items).orderBy("doc_id").collect()
+    assert [sorted(r.leaks) for r in parts] == [r.leaks for r in whole]
+
+
 def test_leaks_need_question_and_answer(spark):
     draw = random.Random(3)
     question, answer, other = prose(draw, 50), prose(draw, 12), prose(draw, 12)
