@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +26,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The column as strings, null as the empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]
+
+
+def equal_rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The groups of rows with equal integers in ``columns``, from batches that are sorted by these."""
+    group = None
+    for batch in batches:
+        rows = batch if group is None else pa.concat_batches([group, batch])
+        values = np.column_stack([rows.column(name).to_numpy() for name in columns])
+        begins = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        yield from (rows.slice(start, end - start) for start, end in zip(begins, begins[1:]))
+        group = rows.slice(begins[-1])
+    if group is not None and group.num_rows:
+        yield group

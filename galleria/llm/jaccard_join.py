@@ -13,7 +13,8 @@ length of the lists.  Sets near it take part in both ways.
 Lists are scanned without forming their pairs: the first set, the one with the
 most widespread members, is compared with all others.  Comparisons between the
 others follow only where a list still has sets of different groups, and a group
-of near copies is then one group.  Equal sets count as one throughout.
+of near copies is then one group.  Long lists are compared in blocks, each pair
+of blocks by itself.  Equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galleria.llm.batches import slices, texts
+from galleria.llm.batches import equal_rows, slices, texts
 from galleria.llm.components import components
 from galleria.llm.tables import broadcast_if_small, stored
 from galleria.llm.words import mixed, runs, word_hashes
@@ -39,6 +40,8 @@ CELLS = 1 << 22
 _CHUNK = 1 << 16
 #: Cells of the parities that tell different sets apart without comparing them.
 PARITIES = 2048
+#: Sets of a list that are compared with as many others at a time.
+BLOCK = 256
 #: Largest size that may count as light.
 LIGHT_LIMIT = 24
 
@@ -217,11 +220,28 @@ def _with_first(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _across_groups(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs on a common list, without its first set, that lie in different groups and may be similar."""
     grouped = lists.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    left = stored(grouped.join(mixed, "key").join(sets.select("node", F.struct("size", "parities").alias("set")), "node"), "mixed-lists")
-    a, b = (left.select("key", *[F.col(name).alias(f"{name}_{side}") for name in ("node", "group", "set")]) for side in "ab")
-    close = (F.col("node_a") > F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & _may_be_similar(F.col("set_a"), F.col("set_b"), percent)
-    return a.withColumnRenamed("key", "key_a").join(b, (F.col("key_a") == F.col("key")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("long")
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), blocks.alias("blocks")).where("low < high").select("key", "blocks")
+    described = stored(grouped.join(mixed, "key").join(sets.select("node", "size", "parities"), "node").withColumn("block", F.pmod("node", "blocks")), "mixed-lists")
+
+    def compare(batches):
+        for rows in equal_rows(batches, ["key", "low", "high"]):
+            node, group, size, later = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("node", "group", "size", "later"))
+            parities = rows.column("parities").flatten().to_numpy().reshape(len(node), -1)
+            different = (group[:, None] != group) & (100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size))
+            # Within one block each pair counts once; of two blocks, only pairs across them.
+            across = ~later[:, None] & later if later.any() else np.triu(np.ones_like(different), 1)
+            a, b = np.nonzero(different & across)
+            differing = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
+            close = differing * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+            a, b = node[a[close]], node[b[close]]
+            yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    # Every pair of blocks is compared by itself, so a long list is spread over tasks.
+    sides = described.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sides = sides.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), (F.col("block") > F.col("other")).alias("later"), "node", "group", "size", "parities")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sides.repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(compare, "a long, b long")
 
 
 def near_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", run: int = 5, percent: int = 80) -> DataFrame:

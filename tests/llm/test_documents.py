@@ -8,11 +8,13 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from galleria.llm import decontamination
+from galleria.llm import decontamination, jaccard_join
+from galleria.llm.batches import equal_rows
 from galleria.llm.components import components
 from galleria.llm.decontamination import BenchmarkIndex, THRESHOLD, find_leaks
 from galleria.llm.jaccard_join import near_copies, subset_sizes
@@ -84,6 +86,26 @@ def test_near_copies_equal_brute_force(spark):
     assert Counter(map(tuple, near_copies(docs).collect())) == brute_groups(rows)
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    """Texts from one template, too unlike to be copies, with a few real near copies between them."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    draw = random.Random(3)
+    template = " ".join(f"t{k}" for k in range(60))
+    rows = [(k, f"{template} {' '.join(f'o{draw.random()}' for _ in range(12))}") for k in range(90)]
+    rows += [(200 + k, rows[k][1] + " more" * (k % 3)) for k in range(0, 90, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert Counter(map(tuple, near_copies(docs).collect())) == brute_groups(rows)
+
+
+def test_groups_of_a_sorted_stream_cross_batches():
+    keys = [1, 1, 2, 2, 2, 2, 2, 3, 5, 5]
+    table = pa.table({"key": keys, "place": range(len(keys))})
+    for size in (1, 2, 3, 20):
+        batches = [table.to_batches()[0].slice(0, 0), *table.to_batches(max_chunksize=size)]
+        found = [(group["key"].to_pylist(), group["place"].to_pylist()) for group in equal_rows(batches, ["key"])]
+        assert found == [([1, 1], [0, 1]), ([2] * 5, [2, 3, 4, 5, 6]), ([3], [7]), ([5, 5], [8, 9])]
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
