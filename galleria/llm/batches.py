@@ -28,14 +28,17 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
-def equal_rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The groups of rows with equal integers in ``columns``, from batches that are sorted by these."""
+def whole_groups(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """The rows of ``batches``, cut so that rows with equal integers in ``columns`` come together.
+
+    The batches must be sorted by these columns.  Each result comes with the bounds of its groups.
+    """
     group = None
     for batch in batches:
         rows = batch if group is None else pa.concat_batches([group, batch])
         values = np.column_stack([rows.column(name).to_numpy() for name in columns])
-        begins = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
-        yield from (rows.slice(start, end - start) for start, end in zip(begins, begins[1:]))
-        group = rows.slice(begins[-1])
+        bounds = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
+        yield rows.slice(0, bounds[-1]), bounds
+        group = rows.slice(bounds[-1])
     if group is not None and group.num_rows:
-        yield group
+        yield group, [0, group.num_rows]

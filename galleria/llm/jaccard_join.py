@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galleria.llm.batches import equal_rows, slices, texts
+from galleria.llm.batches import slices, texts, whole_groups
 from galleria.llm.components import components
 from galleria.llm.tables import broadcast_if_small, stored
 from galleria.llm.words import mixed, runs, word_hashes
@@ -225,17 +225,21 @@ def _across_groups(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent
     described = stored(grouped.join(mixed, "key").join(sets.select("node", "size", "parities"), "node").withColumn("block", F.pmod("node", "blocks")), "mixed-lists")
 
     def compare(batches):
-        for rows in equal_rows(batches, ["key", "low", "high"]):
+        for rows, bounds in whole_groups(batches, ["key", "low", "high"]):
             node, group, size, later = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("node", "group", "size", "later"))
-            parities = rows.column("parities").flatten().to_numpy().reshape(len(node), -1)
-            different = (group[:, None] != group) & (100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size))
-            # Within one block each pair counts once; of two blocks, only pairs across them.
-            across = ~later[:, None] & later if later.any() else np.triu(np.ones_like(different), 1)
-            a, b = np.nonzero(different & across)
-            differing = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
-            close = differing * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
-            a, b = node[a[close]], node[b[close]]
-            yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            parities = rows.column("parities").flatten().to_numpy().reshape(len(node), PARITIES // 64)
+            found = [np.empty((2, 0), np.int64)]
+            for start, end in zip(bounds, bounds[1:]):
+                of_list, sizes, second = group[start:end], size[start:end], later[start:end]
+                different = (of_list[:, None] != of_list) & (100 * sizes[:, None] >= percent * sizes) & (100 * sizes >= percent * sizes[:, None])
+                # Of two blocks only pairs across them count, and within one block each pair once.
+                a, b = np.nonzero(different & (second > second[:, None]) if second.any() else np.triu(different)) + np.int64(start)
+                if len(a):
+                    differing = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
+                    close = differing * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+                    found.append(np.sort([node[a[close]], node[b[close]]], axis=0))
+            b, a = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     # Every pair of blocks is compared by itself, so a long list is spread over tasks.
     sides = described.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from galleria.llm import decontamination, jaccard_join
-from galleria.llm.batches import equal_rows
+from galleria.llm.batches import whole_groups
 from galleria.llm.components import components
 from galleria.llm.decontamination import BenchmarkIndex, THRESHOLD, find_leaks
 from galleria.llm.jaccard_join import near_copies, subset_sizes
@@ -102,8 +102,8 @@ def test_groups_of_a_sorted_stream_cross_batches():
     table = pa.table({"key": keys, "place": range(len(keys))})
     for size in (1, 2, 3, 20):
         batches = [table.to_batches()[0].slice(0, 0), *table.to_batches(max_chunksize=size)]
-        found = [(group["key"].to_pylist(), group["place"].to_pylist()) for group in equal_rows(batches, ["key"])]
-        assert found == [([1, 1], [0, 1]), ([2] * 5, [2, 3, 4, 5, 6]), ([3], [7]), ([5, 5], [8, 9])]
+        found = [rows["place"].to_pylist()[start:end] for rows, bounds in whole_groups(batches, ["key"]) for start, end in zip(bounds, bounds[1:])]
+        assert found == [[0, 1], [2, 3, 4, 5, 6], [7], [8, 9]]
 
 
 def test_near_copies_of_an_empty_table(spark):
