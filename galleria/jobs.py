@@ -356,6 +356,12 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_outliers(cat)
 
 
+def museum_highlights(spark: SparkSession, folder: str) -> DataFrame:
+    """The displayed works at each museum's three highest prices, with artist."""
+    cat = Catalogue.read(spark, folder)
+    return museums.museum_highlights(cat)
+
+
 def works_without_price(spark: SparkSession, folder: str) -> DataFrame:
     """Clean works with no price row."""
     cat = Catalogue.read(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from galleria.catalogue import Catalogue
 from galleria.functions.text import contains_digit, is_numeric
+from galleria.operators.cleaning import keep_first
 from galleria.operators.grouping import count_by
 from galleria.operators.membership import unmatched
 from galleria.operators.ranking import at_rank, attach_ranks, top_k
@@ -207,6 +208,23 @@ def _clean_reference_counts(cat: Catalogue) -> DataFrame:
     return out
 
 
+def museum_highlights(cat: Catalogue, levels: int = 3) -> DataFrame:
+    """Per museum, the displayed works at its ``levels`` highest prices, ties kept, for a visitor's guide.
+
+    A work's price is its highest asking price.  The levels are found among the
+    distinct prices of a museum, so a museum with very many works, or very many
+    at one price, is never sorted in one task.
+    """
+    asked = cat.clean.product_size.where("work_id IS NOT NULL AND sale_price IS NOT NULL").groupBy("work_id").agg(F.max("sale_price").alias("price"))
+    priced = cat.clean.works.where(F.col("museum_id").isNotNull()).join(asked, "work_id")
+    distinct = priced.select("museum_id", "price").distinct()
+    highest = top_k(distinct, "price", levels, ties="cut", partition_by=["museum_id"], rank_col="price_level")
+    museums = keep_first(cat.museum, ["museum_id"]).select("museum_id", F.col("name").alias("museum_name"))
+    artists = keep_first(cat.artist, ["artist_id"]).select("artist_id", "full_name")
+    shown = priced.join(highest.join(museums, "museum_id"), ["museum_id", "price"]).join(artists, "artist_id", "left")
+    return shown.select("museum_id", "museum_name", "work_id", F.col("name").alias("painting_name"), "full_name", "price", F.col("price_level").cast("int").alias("price_level"))
+
+
 def orphan_references(cat: Catalogue) -> DataFrame:
     """Per relation of the clean catalogue: references checked and orphans found.
 
@@ -350,3 +368,15 @@ ORPHAN_REFERENCES_SQL = over_clean(
         )
     )
 )
+
+MUSEUM_HIGHLIGHTS_SQL = over_clean("""
+SELECT museum_id, museum_name, work_id, painting_name, full_name, price, price_level::INTEGER AS price_level FROM (
+  SELECT m.museum_id, m.name AS museum_name, w.work_id, w.name AS painting_name, a.full_name, p.price,
+         dense_rank() OVER (PARTITION BY m.museum_id ORDER BY p.price DESC) AS price_level
+  FROM clean_works w
+  JOIN museum m ON m.museum_id = w.museum_id
+  JOIN (SELECT work_id, max(sale_price) AS price FROM clean_product_size GROUP BY work_id) p ON p.work_id = w.work_id
+  LEFT JOIN artist a ON a.artist_id = w.artist_id
+  WHERE p.price IS NOT NULL)
+WHERE price_level <= 3
+""")

@@ -376,3 +376,17 @@ def test_ranks_within_groups_dense_and_gapped(spark):
     df = spark.createDataFrame([("a", 3), ("a", 3), ("a", 1), ("b", 2)], "g string, n int")
     got = attach_ranks(df, "n", partition_by=["g"], rank_col="rnk", dense_col="dense")
     assert rows(got) == [("a", 1, 3, 2), ("a", 3, 1, 1), ("a", 3, 1, 1), ("b", 2, 1, 1)]
+
+
+def test_museum_highlights_keep_ties_and_three_levels(spark):
+    cat = catalogue(
+        spark,
+        artist=[{"artist_id": 7, "full_name": "Ann"}],
+        museum=museums_rows(1, 2, 3),
+        works=[{"work_id": k, "museum_id": 1, "artist_id": 7 if k == 1 else 99} for k in range(1, 7)]
+        + [{"work_id": 10, "museum_id": 2}, {"work_id": 11, "museum_id": 3}, {"work_id": 12, "museum_id": 44}, {"work_id": 13}],
+        product_size=[(1, 1, 50, 1), (1, 2, 90, 1), (2, 1, 90, 1), (3, 1, 80, 1), (4, 1, 70, 1), (5, 1, 60, 1), (6, 1, 70, 1)]
+        + [(10, 1, 5, 1), (11, 1, None, 1), (12, 1, 5, 1), (13, 1, 5, 1)],
+    )
+    found = rows(museums.museum_highlights(cat), "museum_id", "work_id", "full_name", "price_level")
+    assert found == [(1, 1, "Ann", 1), (1, 2, None, 1), (1, 3, None, 2), (1, 4, None, 3), (1, 6, None, 3), (2, 10, None, 1)]
