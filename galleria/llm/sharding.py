@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,26 +14,41 @@ GROUPS = 1 << 16
 
 
 def cuts(sizes: Sequence[int], shards: int) -> list[int]:
-    """Where to cut ``sizes`` into at most ``shards`` runs so that the largest run is as small as possible.
+    """Where to cut ``sizes`` into ``shards`` runs so that the largest run is as small as possible.
 
     Binary search for the smallest capacity with which a greedy pass, filling one
-    shard after the other, gets by with the given number.  Returns the index
-    after each run but the last.
+    shard after the other, gets by with the given number.  Within that capacity
+    every cut lies as near as it can to an equal share of what is left, so the last
+    shards aren't left short.  Returns the index after each run but the last; runs may be empty.
     """
     ends = [0, *accumulate(sizes)]
 
-    def filled(capacity: int) -> list[int]:
-        found, start = [], 0
-        while start < len(sizes) and len(found) <= shards:
-            start = bisect_right(ends, ends[start] + capacity) - 1
-            found.append(start)
-        return found
+    def reach(start: int, capacity: int) -> int:
+        return bisect_right(ends, ends[start] + capacity) - 1
+
+    def fits(capacity: int) -> bool:
+        start = 0
+        for _ in range(shards):
+            start = reach(start, capacity)
+        return start == len(sizes)
 
     low, high = max([*sizes, -(-ends[-1] // shards)], default=0), ends[-1]
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if len(filled(middle)) <= shards else (middle + 1, high)
-    return filled(low)[:-1]
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+
+    # The first place of each cut from which the shards after it can still hold the rest.
+    earliest = [len(sizes)]
+    for _ in range(shards - 1):
+        earliest.append(bisect_left(ends, ends[earliest[-1]] - low))
+    found, start = [], 0
+    for left in range(shards, 1, -1):
+        share = ends[start] + (ends[-1] - ends[start]) / left
+        after = bisect_left(ends, share)
+        nearest = after - 1 if after and share - ends[after - 1] < ends[after] - share else after
+        start = min(max(nearest, earliest[left - 1], start), reach(start, low))
+        found.append(start)
+    return found
 
 
 def oversized(sizes: Sequence[int], shards: int) -> list[int]:

@@ -41,6 +41,15 @@ def test_cuts_minimise_the_largest_shard():
         assert len(found) < shards and largest(found) == best
 
 
+def test_cuts_leave_no_shard_short():
+    draw = random.Random(8)
+    sizes = [draw.randrange(100) for _ in range(4000)]
+    inner = cuts(sizes, 40)
+    found = [sum(sizes[a:b]) for a, b in zip([0, *inner], [*inner, len(sizes)])]
+    assert len(found) == 40 and max(found) - min(found) <= 200
+    assert cuts([], 3) == [0, 0] and cuts([0, 0], 1) == []
+
+
 def test_oversized_groups_are_set_apart():
     assert oversized([1, 50, 1, 9, 1, 1], 4) == [1, 3] and oversized([3, 3, 3], 3) == [] and oversized([0, 0], 5) == []
 
