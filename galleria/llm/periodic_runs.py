@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galleria.llm.batches import slices, texts
+from galleria.llm.words import mixed
 
 #: Times that a passage stands in a row at least, and words of the shortest run.
 REPEATS = 4
@@ -80,8 +81,10 @@ class Grammar:
             if blocks:
                 joined = symbols[1:] == symbols[:-1]
             else:
-                # Half of the symbols may begin a pair and the others may end one.
-                first = (symbols * 0x9E3779B97F4A7C1 >> len(self.levels) % 24 + 20) & 1 == 1
+                # Half of the symbols may begin a pair and the others may end one, drawn anew
+                # for every level: two symbols that never part would keep the levels growing.
+                drawn = mixed(mixed(symbols.astype(np.uint64)) + np.uint64(len(self.levels) * 0x9E3779B97F4A7C1 % 2**64))
+                first = drawn >> np.uint64(40) & np.uint64(1) == 1
                 joined = first[:-1] & ~first[1:] & (symbols[:-1] >= 0) & (symbols[1:] >= 0)
             bounds = np.flatnonzero(np.concatenate(([True], ~joined, [True])))
             self.levels.append(Level(symbols, bounds, blocks))

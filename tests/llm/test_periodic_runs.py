@@ -35,6 +35,12 @@ def drawn_text(draw):
     return words
 
 
+def test_any_two_words_in_turn_are_one_run():
+    for other in [1601, *range(1, 500)]:
+        found = find_runs([np.array([0, other] * 10)])
+        assert [x.tolist() for x in found] == [[0], [0], [20], [2]]
+
+
 def test_runs_equal_a_search_through_all_periods():
     draw = random.Random(1)
     for _ in range(300):
