@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galleria.operators.grouping import spread
 from galleria.operators.multiplicity import repeat_rows
 
 COUNT = "__copies"
@@ -116,4 +117,4 @@ def copies_after_first(
 
 def copy_counts(df: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
     """Number of rows per key (null keys group together), for keys seen twice or more."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    return spread(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)

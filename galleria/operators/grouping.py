@@ -7,6 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows per task when a large table is grouped by keys that are mostly distinct (some 100 MB of groups).
+GROUPED_ROWS = 1 << 19
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns ``keys`` of a table, dealt out by key to tasks of about ``GROUPED_ROWS`` rows.
+
+    Grouping the result by these keys needs no other shuffle.  A compressed file holds
+    far more rows than its size suggests; grouped where they are read, their keys
+    would fill the memory of a task.  A table for up to eight tasks stays as it is.
+    """
+    rows = df.select(*keys)
+    tasks = -(-rows.count() // GROUPED_ROWS)
+    return rows.repartition(tasks, *keys) if tasks > 8 else rows
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "cnt", counting: str | None = None) -> DataFrame:
     """Rows (or non-null ``counting`` values) per key; a null key is a group."""
