@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from galleria.catalogue import Catalogue
 from galleria.operators.cleaning import copy_counts, drop_copy_at, keep_first
+from galleria.operators.grouping import spread
 from galleria.operators.multiplicity import explode_range
 from galleria.schemas import REPORT_KEY_COLUMNS, TABLE_NAMES
 from galleria.sources.files import latest_run, publish, read_catalogue, row_counts, run_counts
@@ -75,7 +76,7 @@ CLEANERS = {
 
 def work_ids(cat: Catalogue) -> DataFrame:
     """Distinct non-null work ids: the same set in the raw and the clean works."""
-    return cat.works.select("work_id").where(F.col("work_id").isNotNull()).distinct()
+    return spread(cat.works, ["work_id"]).where(F.col("work_id").isNotNull()).distinct()
 
 
 def hours_days(cat: Catalogue) -> DataFrame:
@@ -85,7 +86,7 @@ def hours_days(cat: Catalogue) -> DataFrame:
 
 def price_pairs(cat: Catalogue) -> DataFrame:
     """Distinct (work_id, size_id) price keys: exactly the clean price rows' keys."""
-    return cat.product_size.select("work_id", "size_id").distinct()
+    return spread(cat.product_size, ["work_id", "size_id"]).distinct()
 
 
 def clean_hours_per_museum(cat: Catalogue, name: str = "rows") -> DataFrame:
@@ -116,8 +117,8 @@ def duplicate_report(tables: Mapping[str, DataFrame] | Catalogue) -> DataFrame:
     """Every raw row the cleanup removes, as (table, key, copy position).
 
     Only the number of copies per key matters: a key with ``c`` rows loses
-    copies 2..c (copy 2 only, for opening hours).  Counting is a partial
-    aggregate per table; the copy numbers of all tables are then expanded in
+    copies 2..c (copy 2 only, for opening hours).  Keys are counted in tasks
+    of a bounded number of rows; the copy numbers of all tables are then expanded in
     one pass, piecewise for heavy keys, so a key holding most of a table does
     not pin one task.
     """

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from galleria.catalogue import Catalogue
 from galleria.functions.text import contains_digit, is_numeric
 from galleria.operators.cleaning import keep_first
-from galleria.operators.grouping import count_by
+from galleria.operators.grouping import count_by, spread
 from galleria.operators.membership import unmatched
 from galleria.operators.ranking import at_rank, attach_ranks, top_k
-from galleria.plans.cleanup import over_clean, work_ids
+from galleria.plans.cleanup import over_clean, price_pairs, work_ids
 
 
 def undisplayed_works(cat: Catalogue) -> DataFrame:
@@ -194,13 +194,13 @@ def _clean_reference_counts(cat: Catalogue) -> DataFrame:
     else:
         days = count_by(cat.museum_hours, ["museum_id", "day"], "__rows")
         kept = days.withColumn("__kept", F.col("__rows") - F.when(F.col("__rows") >= 2, 1).otherwise(0))
-        sizes = cat.product_size.select("work_id", "size_id").distinct()
+        sizes = price_pairs(cat)
         parts += [
             stacked(kept, "museum_hours.museum_id", "museum", "museum_id", "__kept"),
             stacked(sizes, "product_size.work_id", "works", "work_id"),
             stacked(sizes, "product_size.size_id", "canvas_size", "size_id"),
-            stacked(cat.subject.select("work_id", "subject").distinct(), "subject.work_id", "works", "work_id"),
-            stacked(cat.image_link.select("work_id").distinct(), "image_link.work_id", "works", "work_id"),
+            stacked(spread(cat.subject, ["work_id", "subject"]).distinct(), "subject.work_id", "works", "work_id"),
+            stacked(spread(cat.image_link, ["work_id"]).distinct(), "image_link.work_id", "works", "work_id"),
         ]
     out = parts[0]
     for part in parts[1:]:

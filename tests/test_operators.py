@@ -11,9 +11,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from galleria.operators.cleaning import copies_after_first, drop_copy_at, keep_first
+from galleria.operators import grouping
+from galleria.operators.cleaning import copies_after_first, copy_counts, drop_copy_at, keep_first
 from galleria.operators.multiplicity import explode_range, repeat_rows
 from galleria.operators.ranking import attach_ranks, both_ends, top_k
+from galleria.plans.cleanup import price_pairs, work_ids
+from galleria.plans.museums import orphan_references
+from tests.builders import catalogue
 
 SCHEMA = "k bigint, a string, b bigint"
 
@@ -112,3 +116,22 @@ def test_ranks_match_brute_force(spark, seed):
     rank = {g: 1 + sum(1 for _, _, o in data if o > c) for g, _, c in data}
     assert {r.g for r in top.collect()} == {g for g, r in rank.items() if r <= 3}
     assert {r.g for r in bottom.collect()} == {g for g, r in rank.items() if r > n - 3}
+
+
+def test_keys_of_a_large_table_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPED_ROWS", 10)
+    df = spark.range(100).selectExpr("IF(id < 3, NULL, id DIV 2) AS k", "id AS other")
+    keys = grouping.spread(df, ["k"])
+    assert keys.columns == ["k"] and keys.rdd.getNumPartitions() == 10
+    assert grouping.spread(df.limit(80), ["k"]).rdd.getNumPartitions() < 8
+    assert keys.distinct().rdd.getNumPartitions() == 10
+    counts = {r.k: r.copies for r in copy_counts(df, ["k"]).collect()}
+    assert counts == {None: 3} | {k: 2 for k in range(2, 50)}
+
+
+def test_work_and_price_keys_of_large_tables_are_grouped_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPED_ROWS", 2)
+    cat = catalogue(spark, works=[(k // 2,) for k in range(40)], product_size=[(k, k % 3, 1, 1) for k in range(30)] * 2)
+    assert (work_ids(cat).rdd.getNumPartitions(), price_pairs(cat).rdd.getNumPartitions()) == (20, 30)
+    found = {r.relation: (r.checked, r.orphans) for r in orphan_references(cat).collect()}
+    assert found["product_size.work_id"] == (30, 10) and found["product_size.size_id"] == (30, 30)
