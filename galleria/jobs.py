@@ -400,8 +400,8 @@ def arrange_by_work(spark: SparkSession, folder: str, parts: int = 32) -> DataFr
 
 
 def work_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested record per work, written as JSON lines and read back."""
-    return records.write_work_records(Catalogue.read(spark, folder), f"{fresh_folder(spark, 'work_records')}/work_records.json")
+    """One nested record per work, written as packed JSON lines and read back."""
+    return records.write_work_records(Catalogue.read(spark, folder), f"{fresh_folder(spark, 'work_records')}/work_records.json", compression="gzip")
 
 
 def priced_works_enriched(spark: SparkSession, folder: str) -> DataFrame:

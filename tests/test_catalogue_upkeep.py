@@ -11,6 +11,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
+from galleria import jobs
 from galleria.catalogue import Catalogue
 from galleria.plans.changes import apply_changes, table_changes
 from galleria.plans.cleanup import DEDUPE_KEYS
@@ -171,3 +172,8 @@ def test_snapshot_refresh_follows_the_export(spark, scratch):
     found = {r.table_name: tuple(r)[1:] for r in refresh_snapshot(spark, second, scratch).collect()}
     assert found["works"] == (40, 40, 1, 1, 1) and found["artist"] == (0, 0, 0, 0, 0)
     assert found["image_link"][:4] == (2, 1, 1, 2) and rows(read_snapshot(spark, scratch).image_link) == [(1, None, None, "x")]
+
+
+def test_record_files_are_packed(spark, small_dir):
+    records = jobs.work_records(spark, small_dir)
+    assert records.inputFiles() and all(path.endswith(".json.gz") for path in records.inputFiles())
