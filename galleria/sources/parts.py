@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from galleria.schemas import SCHEMAS
@@ -79,6 +79,15 @@ def _differences(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     return more.agg(*sides).select(F.lit(name).alias("table_name"), "rows_added", "rows_removed")
 
 
+def _part_digests(tables: Mapping[str, DataFrame]) -> dict[tuple[str, int], Row]:
+    """``rows`` and ``digest`` of every part with rows, of tables that hold their part number in ``__part``."""
+    found = [
+        table.groupBy(_PART).agg(F.count(F.lit(1)).alias("rows"), _digest(table.drop(_PART)).alias("digest")).select(F.lit(name).alias("table_name"), _PART, "rows", "digest")
+        for name, table in tables.items()
+    ]
+    return {(r["table_name"], r[_PART]): r for r in reduce(DataFrame.unionByName, found).collect()}
+
+
 def refresh(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, parts: int = 32, parallel: int = 4) -> DataFrame:
     """Publish ``tables`` as the new version below ``target``, writing only parts that changed.
 
@@ -91,12 +100,21 @@ def refresh(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, p
     """
     stored_parts, before = latest_version(spark, target)
     parts = stored_parts or parts
-    digests = [
-        table.groupBy(_part_of(table, parts).alias("part")).agg(F.count(F.lit(1)).alias("rows"), _digest(table).alias("digest")).select(F.lit(name).alias("table_name"), "part", "rows", "digest")
-        for name, table in tables.items()
-    ]
-    found = {(r["table_name"], r["part"]): r for r in reduce(DataFrame.unionByName, digests).collect()}
+    numbered = {name: table.withColumn(_PART, _part_of(table, parts)) for name, table in tables.items()}
     run, empty = uuid.uuid4().hex, Part(None, 0, "")
+    paths = {name: table_path(f"{target}/run={run}", name) for name in tables}
+
+    def write(rows: Mapping[str, DataFrame]) -> None:
+        # Large parts are split over several tasks, small ones share one.
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            list(pool.map(lambda name: rows[name].hint("rebalance", _PART).write.partitionBy(_PART).parquet(paths[name]), rows))
+
+    if stored_parts is None:
+        # Every part is new, so the tables are made once and their digests taken from the files.
+        write(numbered)
+        found = _part_digests({name: spark.read.schema(table.schema).parquet(paths[name]) for name, table in numbered.items()})
+    else:
+        found = _part_digests(numbered)
     after: Version = {}
     changed: dict[str, list[int]] = {name: [] for name in tables}
     for name in tables:
@@ -105,16 +123,11 @@ def refresh(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, p
             same = (new["rows"], new["digest"]) == (old.rows, old.digest) if new else not old.rows
             if not same:
                 changed[name].append(part)
-            folder = f"{table_path(f'{target}/run={run}', name)}/{_PART}={part}"
+            folder = f"{paths[name]}/{_PART}={part}"
             after[name, part] = old if same else Part(folder, new["rows"], new["digest"]) if new else empty
 
-    def write(name: str) -> None:
-        rows = tables[name].withColumn(_PART, _part_of(tables[name], parts))
-        # Large parts are split over several tasks, small ones share one.
-        rows.where(F.col(_PART).isin(changed[name])).hint("rebalance", _PART).write.partitionBy(_PART).parquet(table_path(f"{target}/run={run}", name))
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(write, [name for name in tables if changed[name]]))
+    if stored_parts is not None:
+        write({name: table.where(F.col(_PART).isin(changed[name])) for name, table in numbered.items() if changed[name]})
     entries = [(run, parts, name, part, entry.folder, entry.rows, entry.digest) for (name, part), entry in after.items()]
     manifest = spark.createDataFrame(entries, "run string, parts int, table_name string, part int, folder string, rows long, digest string")
     manifest.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(table_path(target, PARTS_MANIFEST))

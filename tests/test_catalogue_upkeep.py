@@ -21,6 +21,7 @@ from galleria.plans.records import write_work_records
 from galleria.plans.upkeep import BY_WORK, arrange_by_work, open_by_work, read_snapshot, refresh_snapshot
 from galleria.schemas import TABLE_NAMES
 from galleria.sources.files import latest_run
+from galleria.sources.parts import refresh
 from tests.builders import catalogue, rows
 
 
@@ -174,6 +175,19 @@ def test_snapshot_refresh_follows_the_export(spark, scratch):
     assert found["image_link"][:4] == (2, 1, 1, 2) and rows(read_snapshot(spark, scratch).image_link) == [(1, None, None, "x")]
 
 
+def test_first_snapshot_makes_every_table_once(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        made.add(1)
+        return name
+
+    table = spark.range(20).select(F.col("id").alias("work_id"), F.udf(counted)(F.lit("Lilies")).alias("name"))
+    found = refresh(spark, {"works": table}, scratch, parts=3)
+    assert made.value == 20
+    assert rows(found, "rows_before", "rows_after", "rows_added", "parts_written") == [(0, 20, 20, 3)]
+
+
 def test_record_files_are_packed(spark, small_dir):
     records = jobs.work_records(spark, small_dir)
     assert records.inputFiles() and all(path.endswith(".json.gz") for path in records.inputFiles())
