@@ -25,6 +25,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,18 @@ def _cells(members: np.ndarray) -> np.ndarray:
     return (members >> np.uint64(42)).astype(np.int64)
 
 
-def _frequencies(rows: DataFrame, run: int) -> np.ndarray:
-    """The number of texts with a run in each cell, over all texts.
+def _packed(counts: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(counts.tobytes())
 
-    The result orders members and so decides speed, not which sets are linked.
-    Tasks count in arrays of a fixed size, which are summed in two steps.
+
+def _unpacked(content: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.int64)
+
+
+def _counts_by_task(rows: DataFrame, run: int) -> DataFrame:
+    """The number of a task's texts with a run in each cell, in arrays of ``_CHUNK`` cells.
+
+    Most of these numbers are small, so the arrays are compressed.
     """
 
     def count(batches):
@@ -80,18 +88,28 @@ def _frequencies(rows: DataFrame, run: int) -> np.ndarray:
             counts += np.bincount(_cells(np.concatenate(members)), minlength=CELLS)
         chunks = np.split(counts, CELLS // _CHUNK)
         group = [TaskContext.get().partitionId() % 256] * len(chunks)
-        yield pa.record_batch([pa.array(range(len(chunks))), pa.array(group), pa.array([x.tobytes() for x in chunks], pa.binary())], ["chunk", "part", "counts"])
+        yield pa.record_batch([pa.array(range(len(chunks))), pa.array(group), pa.array(map(_packed, chunks), pa.binary())], ["chunk", "part", "counts"])
+
+    return rows.select("text").mapInArrow(count, "chunk long, part long, counts binary")
+
+
+def _frequencies(rows: DataFrame, run: int) -> np.ndarray:
+    """The number of texts with a run in each cell, over all texts.
+
+    The result orders members and so decides speed, not which sets are linked.
+    Tasks count in arrays of a fixed size, which are summed in two steps.
+    """
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in table["counts"].to_pylist())
-        return pa.table({"chunk": table["chunk"][:1], "part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(_unpacked(x) for x in table["counts"].to_pylist())
+        return pa.table({"chunk": table["chunk"][:1], "part": table["part"][:1], "counts": pa.array([_packed(total)], pa.binary())})
 
-    schema = "chunk long, part long, counts binary"
-    counted = rows.select("text").mapInArrow(count, schema)
+    counted = _counts_by_task(rows, run)
+    schema = counted.schema
     summed = counted.groupBy("chunk", "part").applyInArrow(add, schema).groupBy("chunk").applyInArrow(add, schema).collect()
     frequencies = np.zeros(CELLS, np.int64)
     for row in summed:
-        frequencies[row["chunk"] * _CHUNK :][:_CHUNK] = np.frombuffer(row["counts"], np.int64)
+        frequencies[row["chunk"] * _CHUNK :][:_CHUNK] = _unpacked(row["counts"])
     return frequencies
 
 

@@ -106,6 +106,14 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     assert Counter(map(tuple, near_copies(docs).collect())) == brute_groups(rows)
 
 
+def test_counts_of_few_texts_take_little_room(spark):
+    rows = spark.range(40).selectExpr("concat('one two three four five ', id) AS text").repartition(4)
+    counted = jaccard_join._counts_by_task(rows, 5)
+    assert counted.agg(F.sum(F.length("counts"))).first()[0] < 1_000_000
+    frequencies = jaccard_join._frequencies(rows, 5)
+    assert frequencies.sum() == 80 and frequencies.max() == 40
+
+
 def test_groups_of_a_sorted_stream_cross_batches():
     keys = [1, 1, 2, 2, 2, 2, 2, 3, 5, 5]
     table = pa.table({"key": keys, "place": range(len(keys))})
