@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galleria.llm.batches import slices, texts
-from galleria.llm.tokens import id_encoder, share
+from galleria.llm.tokens import id_encoder, kept_for_next_task, share
 
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
@@ -48,7 +48,7 @@ def pack_documents(
 
     def cut(batches):
         encode = id_encoder(config.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(kept_for_next_task(batches), "text"):
             source, starts, lengths, totals, ids = [], [], [], [], []
             for row, text in enumerate(texts(batch, "text")):
                 encoded = encode(text) + end

@@ -34,17 +34,31 @@ def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
+class ArchiveWriter:
+    """Makes an archive frame by frame; only compressed frames are held."""
+
+    def __init__(self, level: int = 3):
+        self._compressor, self._frames, self._entries = zstandard.ZstdCompressor(level=level), bytearray(), []
+
+    def add(self, content: bytes) -> None:
+        packed = self._compressor.compress(content)
+        self._frames += packed  # a copy, since the compressor's result takes as much memory as the content
+        self._entries.append((len(packed), len(content), _checksum(content)))
+
+    def close(self, index: bytes) -> bytes:
+        """The archive with all frames so far."""
+        skipped = struct.pack("<II", _INDEX, len(index)) + index
+        entries = [*self._entries, (len(skipped), 0, _checksum(b""))]
+        table = np.array(entries, _ENTRY).tobytes()
+        return b"".join([self._frames, skipped, struct.pack("<II", _SEEK_TABLE, len(table) + 9), table, struct.pack("<IBI", len(entries), 0x80, _FOOTER)])
+
+
 def archive(frames: Iterable[bytes], index: bytes, level: int = 3) -> bytes:
     """The archive that holds each of ``frames`` as a frame of its own."""
-    compressor = zstandard.ZstdCompressor(level=level)
-    parts, entries = [], []
+    made = ArchiveWriter(level)
     for content in frames:
-        parts.append(compressor.compress(content))
-        entries.append((len(parts[-1]), len(content), _checksum(content)))
-    parts.append(struct.pack("<II", _INDEX, len(index)) + index)
-    entries.append((len(parts[-1]), 0, _checksum(b"")))
-    table = np.array(entries, _ENTRY).tobytes()
-    return b"".join([*parts, struct.pack("<II", _SEEK_TABLE, len(table) + 9), table, struct.pack("<IBI", len(entries), 0x80, _FOOTER)])
+        made.add(content)
+    return made.close(index)
 
 
 class Archive:

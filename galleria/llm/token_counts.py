@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galleria.llm.batches import slices, texts
-from galleria.llm.tokens import share, step_encoder
+from galleria.llm.tokens import kept_for_next_task, share, step_encoder
 
 
 def prefix_token_counts(documents: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -33,7 +33,7 @@ def prefix_token_counts(documents: DataFrame, tokenizer: str, *, id_column: str
 
     def count(batches):
         encode = step_encoder(config.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(kept_for_next_task(batches), "text"):
             steps = [encode(text) for text in texts(batch, "text")]
             totals = [int(np.frombuffer(x, "<i2").sum(dtype=np.int64)) for x in steps]
             sizes = batch.column("text").cast(pa.binary())

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galleria.llm.batches import slices, texts
-from galleria.llm.seekable import Archive, archive, read_archives, tails, write_archives
+from galleria.llm.seekable import Archive, ArchiveWriter, read_archives, tails, write_archives
 from galleria.llm.tables import broadcast_if_small, stored
-from galleria.llm.tokens import id_encoder, share
+from galleria.llm.tokens import forget_words, id_encoder, kept_for_next_task, share
 
-#: Bytes of ids, before compression, at which a file is closed.
-FILE_BYTES = 64 << 20
+#: Bytes of ids, before compression, at which a file is closed; tasks hold whole files in memory.
+FILE_BYTES = 16 << 20
 
 
 def write_token_files(
@@ -37,21 +37,22 @@ def write_token_files(
 
     def pack(batches):
         encode = id_encoder(config.value)
-        place, frames, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
+        place, frames, ids, size = TaskContext.get().partitionId() << 32, ArchiveWriter(), [], 0
 
         def closed():
             index = struct.pack("<q", place) + np.array([i is None for i in ids], "u1").tobytes() + np.array([i or 0 for i in ids], "<i8").tobytes()
-            return pa.record_batch([pa.array([archive(frames, index)], pa.binary())], ["archive"])
+            return pa.record_batch([pa.array([frames.close(index)], pa.binary())], ["archive"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(kept_for_next_task(batches), "text"):
             for key, text in zip(batch.column("id").to_pylist(), texts(batch, "text")):
-                frames.append(encode(text) + end)
+                content = encode(text) + end
+                frames.add(content)
                 ids.append(key)
-                size += len(frames[-1])
+                size += len(content)
                 if size >= file_bytes:
                     yield closed()
-                    place, frames, ids, size = place + 1, [], [], 0
-        if frames:
+                    place, frames, ids, size = place + 1, ArchiveWriter(), [], 0
+        if ids:
             yield closed()
 
     write_archives(rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(pack, "archive binary"), path)
@@ -65,12 +66,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def totals(batches):
+        forget_words()
         for batch in batches:
             opened = [Archive(tail) for tail in batch.column("tail").to_pylist()]
             places = [struct.unpack("<q", x.index[:8])[0] for x in opened]
             yield pa.record_batch([batch.column("path"), pa.array(places, pa.int64()), pa.array([int(x.sizes.sum()) // 4 for x in opened], pa.int64())], ["file", "place", "tokens"])
 
     def unpack(batches):
+        forget_words()
         for batch in batches:
             for row in range(batch.num_rows):
                 opened = Archive(batch.column("content")[row].as_py())

@@ -19,9 +19,11 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from threading import Timer
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from galleria.llm.prefix_table import PrefixTable
@@ -33,6 +35,8 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 #: Parts that a task remembers as recent; as many older ones stay until the next time it is full.
 REMEMBERED = 1_000_000
+#: Seconds for which a worker without a task that encodes remembers them.
+KEPT_SECONDS = 10.0
 #: Characters up to which the prefixes of a part are counted one by one.
 SHORT_PART = 24
 
@@ -106,10 +110,34 @@ class TextMeasure:
 
 
 _encoders: dict[tuple[int, str], TextMeasure] = {}
+_release: Timer | None = None
+
+
+def forget_words() -> None:
+    """Frees what this worker remembers of earlier tasks."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def kept_for_next_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The input of a task that encodes.
+
+    After its end the worker remembers words for the next such task, but not for
+    longer than ``KEPT_SECONDS``: Spark gives its workers to other steps, which need the memory.
+    """
+    global _release
+    try:
+        yield from batches
+    finally:
+        if _release:
+            _release.cancel()
+        _release = Timer(KEPT_SECONDS, forget_words)
+        _release.daemon = True
+        _release.start()
 
 
 def id_encoder(config: str) -> TextMeasure:
-    """Whole texts to their ids as little-endian unsigned 32-bit integers, kept for later tasks of this worker."""
+    """Whole texts to their ids as little-endian unsigned 32-bit integers, kept for the next task of this worker."""
 
     def measure(encode):
         def ids(text: str) -> bytes:
@@ -143,6 +171,8 @@ def _encode(tokenizer) -> Callable[[str], list[int]]:
 
 
 def _kept(config: str, kind: str, measure: Callable) -> TextMeasure:
+    if _release:
+        _release.cancel()
     key = (hash(config), kind)
     if key not in _encoders:
         from tokenizers import Tokenizer

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from galleria.llm import tokens
 from galleria.llm.packing import pack_documents, piece_lengths, write_buckets
-from galleria.llm.seekable import read_archives
+from galleria.llm.seekable import Archive, ArchiveWriter, read_archives
 from galleria.llm.token_counts import count_at, longest_prefix, prefix_token_counts
 from galleria.llm.token_files import read_document, read_token_files, write_token_files
-from galleria.llm.tokens import id_encoder, step_encoder, tokenizer_file
+from galleria.llm.tokens import id_encoder, kept_for_next_task, step_encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 ODD = ["", " ", "a  b", " a", "a ", "x\n y", "a.\n\nB", "it's, don't", "x <|endoftext|>.,<|endoftext|> a", "é́ b̈,c\t\td 　e", "ΣΑΣ. ΣΑΣ", "a\x1c b\x85c", "word² x²,y", "\n\n\nb  \n c"]
@@ -66,6 +69,30 @@ def test_prefixes_of_long_words_equal_the_library(file):
         assert np.frombuffer(step_encoder(config)(text), "<i2").sum(dtype=np.int64) == len(whole.encode(text, add_special_tokens=False).ids)
 
 
+def test_workers_forget_words_unless_a_task_follows(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_SECONDS", 0.5)
+    with open(tokenizer_file(FILES[0]), encoding="utf-8") as content:
+        config = content.read()
+    first = id_encoder(config)
+    assert list(kept_for_next_task(iter([1, 2]))) == [1, 2]
+    assert id_encoder(config) is first
+    time.sleep(1)
+    assert id_encoder(config) is first
+    list(kept_for_next_task(iter([])))
+    time.sleep(1.5)
+    assert not tokens._encoders
+
+
+def test_open_archives_hold_compressed_frames():
+    tracemalloc.start()
+    made = ArchiveWriter()
+    for _ in range(50):
+        made.add(bytes(1 << 20))
+    assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    tracemalloc.stop()
+    assert Archive(made.close(b"")).frame(49) == bytes(1 << 20)
+
+
 def test_piece_lengths_are_the_binary_form():
     assert piece_lengths(5000, 2048) == [2048, 2048, 512, 256, 128, 8]
     assert all(sum(piece_lengths(n, 8)) == n for n in range(100))
