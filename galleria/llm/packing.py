@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from galleria.llm.batches import slices, texts
 from galleria.llm.tokens import id_encoder, kept_for_next_task, share
 
+#: Bytes of text whose pieces a task holds at a time.
+PACKED_BYTES = 1 << 20
+
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
     """Powers of two, at most ``max_length`` and falling, that add up to ``tokens``."""
@@ -48,7 +51,7 @@ def pack_documents(
 
     def cut(batches):
         encode = id_encoder(config.value)
-        for batch in slices(kept_for_next_task(batches), "text"):
+        for batch in slices(kept_for_next_task(batches), "text", PACKED_BYTES):
             source, starts, lengths, totals, ids = [], [], [], [], []
             for row, text in enumerate(texts(batch, "text")):
                 encoded = encode(text) + end

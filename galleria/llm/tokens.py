@@ -33,7 +33,11 @@ _INSIDE = re.compile(rf"(?<=[{_LETTER}])(?=[,.\n])|(?<=\S\n)(?=[{_LETTER}])")
 _WORD = re.compile(f" ?[{_LETTER}]+")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
-#: Parts that a task remembers as recent; as many older ones stay until the next time it is full.
+#: Bytes of words and their values that a task remembers as recent; at most as many older ones stay beside them.
+WORD_BYTES = 64 << 20
+#: Bytes that Python needs for a remembered word and its value besides their content.
+ENTRY_BYTES = 130
+#: Prefixes whose counts a task remembers.
 REMEMBERED = 1_000_000
 #: Seconds for which a worker without a task that encodes remembers them.
 KEPT_SECONDS = 10.0
@@ -69,7 +73,12 @@ class _Words(dict):
 
     def __init__(self, measure: Callable[[str], bytes], older: dict | None = None):
         super().__init__()
-        self.measure, self.parts, self.older = measure, {}, older or {}
+        self.measure, self.parts, self.older, self.size = measure, {}, older or {}, 0
+
+    def renewed(self) -> _Words:
+        """No words yet, but these as older ones, each of which moves over when it occurs again."""
+        self.parts, self.older = {}, {}
+        return _Words(self.measure, self)
 
     def part(self, text: str) -> bytes:
         if text[0] == " " and _WORD.fullmatch(text):
@@ -77,6 +86,7 @@ class _Words(dict):
         value = self.parts.get(text)
         if value is None:
             value = self.parts[text] = self.measure(text)
+            self.size += ENTRY_BYTES + len(text) + len(value)
         return value
 
     def cut(self, text: str) -> bytes:
@@ -84,10 +94,11 @@ class _Words(dict):
         return self.measure(text) if len(parts) == 1 else b"".join(map(self.part, parts))
 
     def __missing__(self, word: str) -> bytes | None:
-        value = self.older.get(word)
+        value = self.older.pop(word, None)
         if value is None and word and not word[-1].isspace():
             value = self.measure(" " + word) if word.isalpha() else self.cut(" " + word)
         self[word] = value
+        self.size += ENTRY_BYTES + len(word) + len(value or b"")
         return value
 
 
@@ -100,8 +111,8 @@ class TextMeasure:
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
             return self.measure(text)
-        if len(self.words) + len(self.words.parts) > REMEMBERED:
-            self.words = _Words(self.measure, dict(self.words))
+        if self.words.size > WORD_BYTES:
+            self.words = self.words.renewed()
         first, *rest = text.split(" ")
         values = [self.words[word] for word in rest]
         if None in values or first[-1:].isspace():

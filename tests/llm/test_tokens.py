@@ -21,6 +21,7 @@ from galleria.llm.token_files import read_document, read_token_files, write_toke
 from galleria.llm.tokens import id_encoder, kept_for_next_task, step_encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 ODD = ["", " ", "a  b", " a", "a ", "x\n y", "a.\n\nB", "it's, don't", "x <|endoftext|>.,<|endoftext|> a", "é́ b̈,c\t\td 　e", "ΣΑΣ. ΣΑΣ", "a\x1c b\x85c", "word² x²,y", "\n\n\nb  \n c"]
 
 
@@ -83,6 +84,19 @@ def test_workers_forget_words_unless_a_task_follows(monkeypatch):
     assert not tokens._encoders
 
 
+def test_remembered_words_take_bounded_memory():
+    draw = random.Random(3)
+    measure = tokens.TextMeasure(str.encode)
+    tracemalloc.start()
+    for _ in range(100):
+        # Made-up words of 1000 letters, 200 MB in all, and one that every text has.
+        text = " ".join(["Words", "often", *(f"{draw.getrandbits(4000):x}".translate(LETTERS) for _ in range(2000))])
+        assert measure(text) == text.encode()
+    assert tracemalloc.get_traced_memory()[1] < 180 << 20
+    tracemalloc.stop()
+    assert "often" in measure.words
+
+
 def test_open_archives_hold_compressed_frames():
     tracemalloc.start()
     made = ArchiveWriter()
